@@ -10,6 +10,7 @@ from gravtab.session import build_session
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="gravtab-tests")
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gravtab-test-ckpt-"))
     yield session
 

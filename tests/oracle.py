@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
@@ -23,58 +22,53 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, np.generic):
-        return _norm(v.item())
-    if isinstance(v, np.ndarray):
-        return [_norm(x) for x in v.tolist()]
-    if isinstance(v, (list, tuple)):
-        return [_norm(x) for x in v]
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
-    return v
-
-
-def same_value(a, b, rtol: float, atol: float) -> bool:
-    a, b = _norm(a), _norm(b)
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, list) or isinstance(b, list):
-        return (isinstance(a, list) and isinstance(b, list) and len(a) == len(b)
-                and all(same_value(x, y, rtol, atol) for x, y in zip(a, b)))
-    if isinstance(a, bool) or isinstance(b, bool):
-        return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=rtol, abs_tol=atol)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return pd.Timestamp(a) == pd.Timestamp(b)
-    return a == b
+def spark_frame(df) -> pd.DataFrame:
+    return df.toPandas()
+
+
+def _is_numeric(s: pd.Series) -> bool:
+    return pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_bool_dtype(s)
+
+
+def _as_float(s: pd.Series) -> np.ndarray:
+    return pd.to_numeric(s, errors="coerce").astype("float64").to_numpy()
+
+
+def _column_mismatch(a: pd.Series, b: pd.Series, rtol: float, atol: float) -> np.ndarray:
+    if _is_numeric(a) or _is_numeric(b):
+        x, y = _as_float(a), _as_float(b)
+        both_nan = np.isnan(x) & np.isnan(y)
+        close = np.isclose(x, y, rtol=rtol, atol=atol) | both_nan
+        return ~close
+    if a.dtype == object and len(a) and isinstance(a.dropna().iloc[0] if a.notna().any() else None,
+                                                    (list, np.ndarray)):
+        out = np.zeros(len(a), dtype=bool)
+        for i, (u, v) in enumerate(zip(a, b)):
+            if u is None or v is None:
+                out[i] = not (u is None and v is None)
+            else:
+                u, v = np.asarray(u, dtype=float), np.asarray(v, dtype=float)
+                out[i] = u.shape != v.shape or not np.allclose(u, v, rtol=rtol, atol=atol,
+                                                                equal_nan=True)
+        return out
+    if pd.api.types.is_datetime64_any_dtype(a) or pd.api.types.is_datetime64_any_dtype(b):
+        x = pd.to_datetime(a).dt.tz_localize(None) if getattr(a.dt, "tz", None) else pd.to_datetime(a)
+        y = pd.to_datetime(b).dt.tz_localize(None) if getattr(b.dt, "tz", None) else pd.to_datetime(b)
+        return ~((x == y) | (x.isna() & y.isna())).to_numpy()
+    na = a.isna().to_numpy() & b.isna().to_numpy()
+    eq = (a.astype(object).to_numpy() == b.astype(object).to_numpy())
+    return ~(eq | na)
 
 
 def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, keys, rtol=1e-9, atol=1e-9):
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"rows: got {len(got)}, want {len(want)}"
     if keys:
-        got = got.sort_values(list(keys), na_position="first").reset_index(drop=True)
-        want = want.sort_values(list(keys), na_position="first").reset_index(drop=True)
+        got = got.sort_values(list(keys), na_position="first", kind="mergesort").reset_index(drop=True)
+        want = want.sort_values(list(keys), na_position="first", kind="mergesort").reset_index(drop=True)
     bad = []
-    for i in range(len(got)):
-        for c in got.columns:
-            if not same_value(got.at[i, c], want.at[i, c], rtol, atol):
-                bad.append((i, c, got.at[i, c], want.at[i, c]))
-                if len(bad) > 5:
-                    break
-        if len(bad) > 5:
-            break
-    assert not bad, f"mismatches (row, column, got, want): {bad}"
-
-
-def spark_frame(df) -> pd.DataFrame:
-    rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=df.columns)
+    for c in got.columns:
+        mism = _column_mismatch(got[c], want[c], rtol, atol)
+        for i in np.flatnonzero(mism)[:3]:
+            bad.append((int(i), c, got.at[i, c], want.at[i, c]))
+    assert not bad, f"mismatches (row, column, got, want): {bad[:8]}"

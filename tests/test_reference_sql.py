@@ -22,9 +22,20 @@ KEYS = {
     "total_momentum": ("run_id", "t"),
     "velocity_dispersion": ("run_id", "t"),
     "state_vector_sum": ("run_id", "t"),
+    "pair_acceleration": ("run_id", "t", "id"),
+    "pair_contributions": ("run_id", "t", "id", "id_other"),
+    "top_contributors": ("run_id", "t", "id", "rank"),
+    "unordered_pair_distances": ("run_id", "t", "id", "id_other"),
+    "close_encounters": ("run_id", "t", "id", "id_other"),
+    "nearest_neighbour": ("run_id", "t", "id"),
+    "min_pair_distance": ("run_id", "t"),
+    "force_balance_check": ("run_id", "t"),
+    "escaper_detection": ("run_id", "t", "id"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
-TOLERANCE = {}
+TOLERANCE = {
+    "force_balance_check": (1e-6, 1e-9),
+}
 
 
 def job(name):
