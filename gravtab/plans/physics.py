@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravtab.operators import neighbours as nb
+from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
 from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
@@ -115,3 +116,28 @@ def force_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def escaper_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unbound bodies (positive specific energy) of every snapshot."""
     return nb.escapers(_states_g(spark, base_dir))
+
+
+def half_mass_radius(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radius around the centre of mass holding half the mass, per snapshot."""
+    return radii.half_mass_radius(_states(spark, base_dir))
+
+
+def half_mass_radius_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Half-mass radius per snapshot by distance buckets, for very large snapshots."""
+    return radii.half_mass_radius_two_level(_states(spark, base_dir))
+
+
+def lagrangian_radii(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radii holding 10, 50 and 90 percent of the mass, per snapshot."""
+    return radii.lagrangian_radii(_states(spark, base_dir))
+
+
+def mass_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative mass profile around the centre of mass, per snapshot."""
+    return radii.mass_profile(_states(spark, base_dir))
+
+
+def closest_to_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Body nearest the centre of mass of every snapshot."""
+    return radii.closest_to_centroid(_states(spark, base_dir))

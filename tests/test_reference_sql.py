@@ -31,10 +31,18 @@ KEYS = {
     "min_pair_distance": ("run_id", "t"),
     "force_balance_check": ("run_id", "t"),
     "escaper_detection": ("run_id", "t", "id"),
+    "half_mass_radius": ("run_id", "t"),
+    "lagrangian_radii": ("run_id", "t"),
+    "mass_profile": ("run_id", "t", "id"),
+    "closest_to_centroid": ("run_id", "t"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
     "force_balance_check": (1e-6, 1e-9),
+    "angular_momentum": (1e-9, 1e-12),
+    "total_momentum": (1e-9, 1e-12),
+    "state_vector_sum": (1e-9, 1e-12),
+    "velocity_dispersion": (1e-9, 1e-12),
 }
 
 
