@@ -35,6 +35,14 @@ KEYS = {
     "lagrangian_radii": ("run_id", "t"),
     "mass_profile": ("run_id", "t", "id"),
     "closest_to_centroid": ("run_id", "t"),
+    "energy_check": ("cluster_id",),
+    "cluster_catalog_check": ("cluster_id",),
+    "capped_cluster_load": ("cluster_id", "id"),
+    "initial_state_abs_diff": ("run_id", "id"),
+    "initial_state_total_error": ("run_id",),
+    "initial_state_mse": ("run_id",),
+    "initial_state_rmse": ("run_id",),
+    "initial_state_unmatched": ("run_id",),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
