@@ -14,7 +14,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 # Shared definitions, in dependency order.
-SHARED = ("states", "merged_bodies", "diag_entries", "states_g")
+SHARED = ("states", "merged_bodies", "diag_entries", "states_g", "snapshot_energy")
 
 
 def _read(name: str) -> str:

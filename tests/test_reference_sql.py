@@ -43,6 +43,13 @@ KEYS = {
     "initial_state_mse": ("run_id",),
     "initial_state_rmse": ("run_id",),
     "initial_state_unmatched": ("run_id",),
+    "diag_energy_drift": ("run_id", "t"),
+    "energy_conservation_summary": ("run_id",),
+    "top_runs_by_drift": ("rank",),
+    "step_order_estimate": ("method",),
+    "drift_curves": ("run_id", "t"),
+    "snapshot_energy_drift": ("run_id", "t"),
+    "diag_vs_snapshot_energy": ("run_id", "t"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
