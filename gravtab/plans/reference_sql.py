@@ -38,6 +38,8 @@ def reference_sql(name: str) -> str:
     if not needed:
         return body
     ctes = ",\n".join(f"{s} AS (\n{_read(s)}\n)" for s in needed)
+    if re.match(r"(?is)^\s*with\s+recursive\b", body):
+        return "WITH RECURSIVE " + ctes + ",\n" + re.sub(r"(?is)^\s*with\s+recursive\b", "", body, count=1)
     if re.match(r"(?is)^\s*with\b", body):
         return "WITH " + ctes + ",\n" + re.sub(r"(?is)^\s*with\b", "", body, count=1)
     return "WITH " + ctes + "\n" + body

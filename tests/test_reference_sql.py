@@ -50,11 +50,25 @@ KEYS = {
     "drift_curves": ("run_id", "t"),
     "snapshot_energy_drift": ("run_id", "t"),
     "diag_vs_snapshot_energy": ("run_id", "t"),
+    "snapshot_time_from_path": ("run_id", "source_file"),
+    "table_totals": (),
+    "duplicate_rows_report": ("run_id",),
+    "incomplete_snapshots": ("run_id", "t"),
+    "restart_resume_point": ("run_id",),
+    "late_arrivals_report": ("run_id",),
+    "snapshot_index": ("run_id", "t"),
+    "cadence_sample": ("run_id", "t"),
+    "unstable_runs": ("run_id",),
+    "centroid_drift": ("run_id",),
+    "track_path_length": ("run_id", "id"),
+    "displacement_first_last": ("run_id", "id"),
+    "state_ratio_first_last": ("run_id", "id"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
     "force_balance_check": (1e-6, 1e-9),
     "angular_momentum": (1e-9, 1e-12),
+    "centroid_drift": (1e-7, 1e-12),
     "total_momentum": (1e-9, 1e-12),
     "state_vector_sum": (1e-9, 1e-12),
     "velocity_dispersion": (1e-9, 1e-12),
