@@ -63,6 +63,12 @@ KEYS = {
     "track_path_length": ("run_id", "id"),
     "displacement_first_last": ("run_id", "id"),
     "state_ratio_first_last": ("run_id", "id"),
+    "run_output_label": ("run_id",),
+    "run_size_label": ("run_id",),
+    "run_report": ("run_id",),
+    "speed_histogram": ("run_id", "bin"),
+    "density_grid_2d": ("run_id", "cx", "cy"),
+    "density_grid_3d": ("run_id", "cx", "cy", "cz"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
