@@ -72,3 +72,26 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
     pivot = interp.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name)
                                          for name in probs])
     return counts.join(pivot, on=group)
+
+
+def row_positions(df: DataFrame, group: Sequence[str], order: str, name: str = "pos",
+                  block: int = 65536) -> DataFrame:
+    """Add the 1-based position of each row within its group in ascending
+    ``order`` (an integer column, unique within a group): a row_number that
+    never sorts more than ``block`` consecutive order values in one task.
+
+    Rows are numbered inside blocks of the order value (order div block) with
+    a window, and each block is offset by the rows of the earlier blocks of
+    its group (a running sum over one row per block).
+    """
+    group = list(group)
+    blk = F.floor(F.col(order) / F.lit(block))
+    b = df.withColumn("_blk", blk)
+    w_in = Window.partitionBy(*group, "_blk").orderBy(order)
+    b = b.withColumn("_in", F.row_number().over(w_in))
+    sizes = b.groupBy(*group, "_blk").agg(F.count(F.lit(1)).alias("_c"))
+    w_off = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.withColumn("_off", F.sum("_c").over(w_off) - F.col("_c")).drop("_c")
+    return (b.join(sizes, on=[*group, "_blk"])
+            .withColumn(name, F.col("_off") + F.col("_in"))
+            .drop("_blk", "_in", "_off"))

@@ -69,6 +69,11 @@ KEYS = {
     "speed_histogram": ("run_id", "bin"),
     "density_grid_2d": ("run_id", "cx", "cy"),
     "density_grid_3d": ("run_id", "cx", "cy", "cz"),
+    "ingest_cluster_files": ("file_path", "id"),
+    "ragged_row_quarantine": ("file_path", "line_no"),
+    "convert_plummer_text": ("file_path", "id"),
+    "load_check_results": ("file_path", "line_no"),
+    "landed_file_energy_check": ("file_path",),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
