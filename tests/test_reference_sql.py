@@ -74,12 +74,19 @@ KEYS = {
     "convert_plummer_text": ("file_path", "id"),
     "load_check_results": ("file_path", "line_no"),
     "landed_file_energy_check": ("file_path",),
+    "step_euler": ("run_id", "t", "id"),
+    "step_improved_euler": ("run_id", "t", "id"),
+    "step_rk4": ("run_id", "t", "id"),
+    "step_leapfrog": ("run_id", "t", "id"),
+    "step_by_method": ("run_id", "t", "id"),
+    "method_comparison": ("run_a", "run_b"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
     "force_balance_check": (1e-6, 1e-9),
     "angular_momentum": (1e-9, 1e-12),
     "centroid_drift": (1e-7, 1e-12),
+    "method_comparison": (1e-7, 1e-12),
     "total_momentum": (1e-9, 1e-12),
     "state_vector_sum": (1e-9, 1e-12),
     "velocity_dispersion": (1e-9, 1e-12),
