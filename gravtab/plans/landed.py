@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gravtab.plans.clusters import body_energy, file_name
 from gravtab.sources import landed
@@ -27,11 +26,7 @@ def ingest_cluster_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ragged_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed cluster or result line that cannot become a row, with the reason."""
-    lines = _lines(spark, base_dir)
-    _, q_csv = landed.parse_cluster_files(lines)
-    _, q_res = landed.parse_check_results(lines)
-    return q_csv.unionByName(q_res).select(
-        "file_path", F.col("line_no").cast("int"), "line", "reason")
+    return landed.rejected_lines(_lines(spark, base_dir))
 
 
 def convert_plummer_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,6 +119,14 @@ def parse_check_results(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every landed cluster or result line that cannot become a row, with the reason."""
+    _, q_csv = parse_cluster_files(lines)
+    _, q_res = parse_check_results(lines)
+    return q_csv.unionByName(q_res).select(
+        "file_path", F.col("line_no").cast("int"), "line", "reason")
+
+
 def convert_generator_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Numbered cluster rows from generator text output, as the converter writes them.
 
