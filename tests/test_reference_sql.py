@@ -80,6 +80,7 @@ KEYS = {
     "step_leapfrog": ("run_id", "t", "id"),
     "step_by_method": ("run_id", "t", "id"),
     "method_comparison": ("run_a", "run_b"),
+    "export_states_csv": ("run_id", "t", "id"),
 }
 # Looser tolerance where sums cancel (values near 0 compared absolutely).
 TOLERANCE = {
