@@ -88,8 +88,9 @@ def step_by_method(systems: DataFrame, keys: Sequence[str] = KEYS, *,
         raise ValueError(f"unknown step methods {sorted(unknown)}")
     methods = [m for m in METHODS if m in set(methods)]
     meth = F.col("method")
-    base = systems.where(meth.isin(*methods)).select(
-        *keys, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method")
+    # Stored once: stage 1 reads the systems on both sides of its pair join.
+    base = cut_lineage(systems.where(meth.isin(*methods)).select(
+        *keys, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method"))
     out = []
     later = [m for m in methods if m != "eul1"]
     s1 = _acc(base, None, "f1", keys, tile_rows)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gravtab.operators import neighbours as nb
 from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
+from gravtab.session import cut_lineage
 from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
 
@@ -20,6 +21,20 @@ def _states_g(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.with_g(load_states(spark, base_dir), read_table(spark, base_dir, "runs"))
 
 
+def _pair_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean states stored once for the pair jobs.
+
+    A pair job reads its input four times (both join sides and the tile
+    counts of each); from a checkpoint those are reads of stored rows,
+    without this the raw snapshot table would be folded four times.
+    """
+    return cut_lineage(load_states(spark, base_dir))
+
+
+def _pair_states_g(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.with_g(_pair_states(spark, base_dir), read_table(spark, base_dir, "runs"))
+
+
 def ingest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean snapshot table: one state per (run_id, t, id)."""
     return _states(spark, base_dir)
@@ -74,48 +89,48 @@ def pair_acceleration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acceleration on every body from all other bodies of its snapshot."""
     from gravtab.functions.columns import all_not_null
     from gravtab.operators.pairs import accelerations
-    b = _states_g(spark, base_dir).where(all_not_null(("x", "y", "z", "m")))
+    b = _pair_states_g(spark, base_dir).where(all_not_null(("x", "y", "z", "m")))
     return accelerations(b.select("run_id", "t", "id", "x", "y", "z", "m", "g"), ("run_id", "t"))
 
 
 def pair_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unsigned acceleration term of every ordered pair in every snapshot."""
-    return nb.pair_contributions(_states(spark, base_dir))
+    return nb.pair_contributions(_pair_states(spark, base_dir))
 
 
 def top_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three bodies pulling hardest on every body of every snapshot."""
-    return nb.top_contributors(_states(spark, base_dir), k=3)
+    return nb.top_contributors(_pair_states(spark, base_dir), k=3)
 
 
 def unordered_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every unordered pair of bodies of every snapshot with its separation."""
-    return nb.unordered_pair_distances(_states(spark, base_dir))
+    return nb.unordered_pair_distances(_pair_states(spark, base_dir))
 
 
 def close_encounters(spark: SparkSession, base_dir: str, radius: float = 0.01) -> DataFrame:
     """Pairs of bodies closer than ``radius`` in any snapshot."""
-    return nb.close_encounters(_states(spark, base_dir), radius)
+    return nb.close_encounters(_pair_states(spark, base_dir), radius)
 
 
 def nearest_neighbour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest other body of every body of every snapshot."""
-    return nb.nearest_neighbour(_states(spark, base_dir))
+    return nb.nearest_neighbour(_pair_states(spark, base_dir))
 
 
 def min_pair_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closest pair of every snapshot."""
-    return nb.min_pair_distance(_states(spark, base_dir))
+    return nb.min_pair_distance(_pair_states(spark, base_dir))
 
 
 def force_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net against total pairwise force per snapshot (Newton's third law)."""
-    return nb.force_balance(_states_g(spark, base_dir))
+    return nb.force_balance(_pair_states_g(spark, base_dir))
 
 
 def escaper_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unbound bodies (positive specific energy) of every snapshot."""
-    return nb.escapers(_states_g(spark, base_dir))
+    return nb.escapers(_pair_states_g(spark, base_dir))
 
 
 def half_mass_radius(spark: SparkSession, base_dir: str) -> DataFrame:
