@@ -72,7 +72,7 @@ def _finish(systems: DataFrame, f: str, keys: Sequence[str]) -> DataFrame:
 
 def step_by_method(systems: DataFrame, keys: Sequence[str] = KEYS, *,
                    methods: Sequence[str] = METHODS,
-                   tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+                   tile_rows: int = DEFAULT_TILE_ROWS, store_input: bool = True) -> DataFrame:
     """Advance every system one step of its dt with its own method (column
     ``method``); systems of other methods give no rows. Adds column method.
 
@@ -80,6 +80,8 @@ def step_by_method(systems: DataFrame, keys: Sequence[str] = KEYS, *,
     system, stage 2 the second evaluation of eul2, vlf and rk4 (at positions
     that depend on the method), stages 3 and 4 the rest of rk4. Each stage is
     one pair join over all systems that need it.
+    ``store_input=False`` skips storing the input first, for callers whose
+    systems already come from a checkpoint.
     Input: keys, id, x, y, z, vx, vy, vz, m, g, dt, method (full states only).
     Output: keys, id, t_next, x, y, z, vx, vy, vz, m, method.
     """
@@ -88,9 +90,11 @@ def step_by_method(systems: DataFrame, keys: Sequence[str] = KEYS, *,
         raise ValueError(f"unknown step methods {sorted(unknown)}")
     methods = [m for m in METHODS if m in set(methods)]
     meth = F.col("method")
-    # Stored once: stage 1 reads the systems on both sides of its pair join.
-    base = cut_lineage(systems.where(meth.isin(*methods)).select(
-        *keys, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method"))
+    base = systems.where(meth.isin(*methods)).select(
+        *keys, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method")
+    if store_input:
+        # Stored once: stage 1 reads the systems on both sides of its pair join.
+        base = cut_lineage(base)
     out = []
     later = [m for m in methods if m != "eul1"]
     s1 = _acc(base, None, "f1", keys, tile_rows)

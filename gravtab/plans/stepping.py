@@ -111,19 +111,26 @@ def predict_next_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Each iteration advances the systems that still need steps (one plan over
     all of them) and is checkpointed, so the lineage stays one step long.
+    Systems that have taken all their steps leave the loop and are not
+    written again.
     """
-    cur = _replay_plan(spark, base_dir).select(
-        *KEYS, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method", "t2", "k")
+    cur = cut_lineage(_replay_plan(spark, base_dir).select(
+        *KEYS, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method", "t2", "k"))
     carry = ["g", "dt", "method", "t2", "k"]
     top = cur.agg(F.max("k")).first()[0] or 0
-    cur = cut_lineage(cur)
+    finished = []
     for i in range(1, top + 1):
+        # cur holds the systems with k >= i - 1, each stepped i - 1 times.
+        finished.append(cur.where(F.col("k") == i - 1))
         active = cur.where(F.col("k") >= i)
-        done = cur.where(F.col("k") < i)
         meta = active.select(*KEYS, "id", *carry)
-        stepped = step_all(active).drop("t_next", "method").join(meta, on=[*KEYS, "id"])
-        cur = cut_lineage(done.unionByName(stepped.select(*done.columns)))
-    return cur.select(*KEYS, "id", F.col("t2").alias("t_next"), *STATE, "k")
+        stepped = (step_all(active, store_input=False).drop("t_next", "method")
+                   .join(meta, on=[*KEYS, "id"]))
+        cur = cut_lineage(stepped.select(*cur.columns))
+    result = cur
+    for part in finished:
+        result = result.unionByName(part)
+    return result.select(*KEYS, "id", F.col("t2").alias("t_next"), *STATE, "k")
 
 
 def multi_step_audit(spark: SparkSession, base_dir: str) -> DataFrame:
