@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gravtab.operators.ranking import exact_percentiles
-from gravtab.session import cut_lineage
+from gravtab.session import store_table
 
 
 def auto_bins_histogram(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -24,7 +24,7 @@ def auto_bins_histogram(df: DataFrame, group: Sequence[str], value: str) -> Data
     group = list(group)
     # The values are read for the counts, the quartiles, the span and the
     # binning; stored once, the input plan runs once.
-    v = cut_lineage(df.select(*group, value).where(F.col(value).isNotNull()))
+    v = store_table(df.select(*group, value).where(F.col(value).isNotNull()), "histogram-input")
     stats = exact_percentiles(v, group, value, {"_p25": 0.25, "_p75": 0.75})
     span = v.groupBy(*group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     s = stats.join(span, on=group)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gravtab.operators import neighbours as nb
 from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
-from gravtab.session import cut_lineage
+from gravtab.session import store_table
 from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
 
@@ -25,10 +25,10 @@ def _pair_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean states stored once for the pair jobs.
 
     A pair job reads its input four times (both join sides and the tile
-    counts of each); from a checkpoint those are reads of stored rows,
-    without this the raw snapshot table would be folded four times.
+    counts of each); from a stored table those are pruned Parquet scans,
+    without it the raw snapshot table would be folded four times.
     """
-    return cut_lineage(load_states(spark, base_dir))
+    return store_table(load_states(spark, base_dir), "pair-states")
 
 
 def _pair_states_g(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,6 +74,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def store_table(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint
+    directory and continue from the stored table.
+
+    Unlike an RDD checkpoint the stored rows are columnar and compressed, so
+    later reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint directory for intermediate tables."""
     base = checkpoint_dir(spark)
