@@ -12,7 +12,9 @@ long. No sequence needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,9 +27,11 @@ from gravtab.llm.corpus import byte_texts, read_documents
 CAPACITY = 2048
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-# Token ids of words are remembered per task: so many words, each so long.
-REMEMBERED_WORDS = 300_000
+# Token ids of words are remembered per worker process: so many words, each so long.
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 64
+# Marks at the end of a word, after a letter, are tokens of their own.
+END_MARKS = b",.;:!?*$%&#"
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
@@ -36,8 +40,9 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
 class _WordIds(dict):
     """Ids of a word as little-endian unsigned 32-bit integers.
 
-    For tokenizers that never join text across white space, so that the ids
-    of a text are those of its words in turn.
+    For tokenizers that ignore case and never join text across white space or
+    letters with marks, so that the ids of a text are those of its words in
+    turn, and a new word is often made of known ones.
     """
 
     def __init__(self, file: str):
@@ -45,8 +50,13 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_file(file)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        stem = word.rstrip(END_MARKS)
+        if stem != word and stem.decode()[-1:].isalpha():
+            packed = self[stem] + self[word[len(stem):]]
+        elif word.isalpha() and not word.islower():
+            packed = self[word.lower()]
+        else:
+            packed = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(word) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -54,6 +64,12 @@ class _WordIds(dict):
         return packed
 
 
+@cache
+def _word_ids(file: str) -> _WordIds:
+    """One memory for all tasks that a worker process runs."""
+    return _WordIds(file)
+
+
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
     """Whole capacities first, then falling powers of two."""
     rest = tokens % capacity
@@ -111,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     names = [field.split()[0] for field in PIECES.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(tokenizer_file)
+        words = _word_ids(tokenizer_file)
         bins = _Bins(capacity, TaskContext.get().partitionId() << 33)
 
         def placed() -> Iterator[pa.RecordBatch]:
