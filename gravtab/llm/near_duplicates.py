@@ -8,8 +8,8 @@ survivors are compared on their whole sets.
 
 A bucket of n documents never makes n * n pairs. A few leaders are compared
 with the rest; what they link is one component already and needs no further
-comparison. Only buckets that still hold several components get twice as many
-new leaders, until every pair in them is linked, compared or out of reach.
+comparison. Only buckets that still hold several components get more new
+leaders, until every pair in them is linked, compared or out of reach.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ BATCH_HASHES = 32
 MISS = 1e-6
 # Up to so many ids are sent to all tasks; more are joined by a shuffle.
 SENT_IDS = 500_000
+# Each round has so many times the leaders of the one before.
+MORE_LEADERS = 8
 # Shingles hashed at a time, to stay in the processor's cache.
 HASHED = 1 << 16
 
@@ -102,54 +104,71 @@ def least_matches(miss: float = MISS) -> list[int]:
     return fewest
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sets share SIMILAR_PERCENT of their union."""
-    if 100 * min(len(a), len(b)) < SIMILAR_PERCENT * max(len(a), len(b)):
-        return False
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common)
+def _compared(pairs: DataFrame, sets: DataFrame, measure_all: bool) -> DataFrame:
+    """(a, b, common, similar) of the pairs (a, b): shingles in common and
+    whether they reach the similarity.
 
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar."""
+    Pairs that their signatures rule out are left out, or with ``measure_all``
+    counted but not called similar.
+    """
     fewest = least_matches()
 
-    def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if frame.empty:
                 continue
             left, right = (np.frombuffer(b"".join(frame[c]), np.uint32).reshape(len(frame), -1)
                            for c in ("signature_a", "signature_b"))
-            open_rows, matches = np.arange(len(frame)), np.zeros(len(frame), int)
+            likely, matches = np.arange(len(frame)), np.zeros(len(frame), int)
             for batch, least in enumerate(fewest):
                 part = slice(batch * BATCH_HASHES, (batch + 1) * BATCH_HASHES)
-                matches[open_rows] += (left[open_rows, part] == right[open_rows, part]).sum(1)
-                open_rows = open_rows[matches[open_rows] >= least]
-            a, b = frame["shingles_a"].to_numpy(), frame["shingles_b"].to_numpy()
-            linked = [i for i in open_rows
-                      if similar(np.frombuffer(a[i], np.uint64), np.frombuffer(b[i], np.uint64))]
-            yield frame.iloc[linked][["a", "b"]]
+                matches[likely] += (left[likely, part] == right[likely, part]).sum(1)
+                likely = likely[matches[likely] >= least]
+            frame["similar"] = np.isin(np.arange(len(frame)), likely)
+            if not measure_all:
+                frame = frame.iloc[likely].copy()
+            sets = [(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                    for a, b in zip(frame["shingles_a"], frame["shingles_b"])]
+            frame["common"] = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], int)
+            union = np.array([len(a) + len(b) for a, b in sets], int) - frame["common"]
+            frame["similar"] &= 100 * frame["common"] >= SIMILAR_PERCENT * union
+            yield frame[["a", "b", "common", "similar"]]
+
+    ends = store_table(pairs.select(F.explode(F.array("a", "b")).alias("end")).distinct(), "ends")
+    sets = _chosen(sets, "id", ends, "end")
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), F.col("signature").alias("signature_" + name),
                            F.col("shingles").alias("shingles_" + name))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(verify, "a bigint, b bigint")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .mapInPandas(compare, "a bigint, b bigint, common bigint, similar boolean"))
+
+
+def _chosen(rows: DataFrame, key: str, ids: DataFrame, name: str) -> DataFrame:
+    """The rows whose key is among the distinct ``ids``, which are sent to all
+    tasks if they are few, so that ``rows`` needn't be shuffled."""
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col(key) == F.col(name), "left_semi")
 
 
-def _linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
     """(node, component) of the documents that are similar to another one.
 
-    ``buckets`` has (key, id) of all buckets with two documents or more.
+    ``buckets`` has (key, id, size) of all buckets with two documents or more.
+    In the first round each bucket's smallest id is compared with all others.
+    What they have in common with it then bounds what two of them can have in
+    common: no more than the smaller share of the first's shingles and the
+    smaller number of other ones. Pairs that can't be similar are left out.
     """
     links, labels, leaders = None, None, 1
+    buckets = buckets.withColumn("common", F.col("size"))
     while True:
         members = buckets.withColumn("component", F.col("id"))
         if labels is not None:
             members = (buckets.join(labels, F.col("id") == F.col("node"), "left")
-                       .select("key", "id", F.coalesce("component", "id").alias("component")))
-        # Half the rounds' leaders differ from bucket to bucket, so that a
-        # document meets several of them.
+                       .withColumn("component", F.coalesce("component", "id")).drop("node"))
         heads = (members.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n"),
                                             F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low <> high").select("key", "head", "n"))
@@ -157,18 +176,28 @@ def _linked(buckets: DataFrame, sets: DataFrame) -> DataFrame:
                  | (F.pmod(F.xxhash64("key", "id"), F.col("n")) < leaders - 1))
         members = store_table(members.join(heads, "key").withColumn("leads", leads), "members")
         if members.isEmpty():
-            break
-        first = members.where("leads").select("key", F.col("id").alias("leader"),
-                                              F.col("component").alias("other"))
-        pairs = (members.join(first, "key").where("component <> other")
-                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-        new = store_table(_verified(pairs, sets), "similar")
+            return labels
+        first = members.where("leads").select("key", F.col("id").alias("_id"), F.col("size").alias("_size"),
+                                              F.col("common").alias("_common"), F.col("component").alias("_component"))
+        most = (F.least("common", "_common")
+                + F.least(F.col("size") - F.col("common"), F.col("_size") - F.col("_common")))
+        possible = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("size") + F.col("_size"))
+        apart = F.col("component") != F.col("_component")
+        pairs = store_table(members.join(first, "key").where(apart & (possible | F.lit(leaders == 1)))
+                            .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
+                            .distinct(), "pairs")
+        compared = store_table(_compared(pairs, sets, measure_all=leaders == 1), "compared")
+        new = compared.where("similar").select("a", "b")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = smallest_reachable(links)
-        buckets = members.where("not leads").select("key", "id")
-        leaders *= 2
-    return labels
+        buckets = members.where("not leads").select("key", "id", "size", "common", "head")
+        if leaders == 1:
+            shared = compared.select("a", "b", F.col("common").alias("_common"))
+            buckets = (buckets.join(shared, (F.col("head") == F.col("a")) & (F.col("id") == F.col("b")))
+                       .withColumn("common", F.col("_common")))
+        buckets = buckets.select("key", "id", "size", "common")
+        leaders *= MORE_LEADERS
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -201,14 +230,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     distinct = store_table(found.where("n_shingles > 0").groupBy("same")
                            .agg(F.min("doc_id").alias("id")), "distinct")
     rows = (found.join(distinct.select("id"), F.col("doc_id") == F.col("id"))
-            .select("id", F.explode("bands").alias("key")).distinct())
+            .select("id", F.col("n_shingles").alias("size"), F.explode("bands").alias("key")).distinct())
     rows = store_table(rows, "bands")
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     buckets = store_table(rows.join(shared, "key"), "buckets")
     candidates = store_table(buckets.select("id").distinct(), "candidates")
-    if candidates.count() <= SENT_IDS:
-        candidates = F.broadcast(candidates)
-    texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id"))
+    texts = (_chosen(docs.select("doc_id", "text"), "doc_id", candidates, "id")
+             .withColumnRenamed("doc_id", "id"))
     sets = store_table(with_text_features(texts, ["id"], StructType([
         StructField("signature", BinaryType()), StructField("shingles", BinaryType())]), compared)
         .dropDuplicates(["id"]), "sets")
