@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -83,24 +83,29 @@ def block_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS,
                              lambda x: x["_blocks"]).alias("quotas")))
 
 
+def _order(seed: int) -> Column:
+    """The place of a document in the seeded order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.coalesce("text", F.lit(""))))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``docs`` needs doc_id, text and source. Returns doc_id, source, size
-    (words; NULL text: 0), source_size, target, taken (words, repeats counted)
-    and shard (of the first word taken; NULL if none is). A source's taken
+    (words; NULL text: 0), source_size, target, taken (words, repeats counted),
+    shard (of the first word taken; NULL if none is) and order_hash. A source's taken
     words differ from its target by a block or two, and no document is taken
     more than twice. Equal seeds give equal results; fully equal rows may
     swap their taken words. Documents without words take none.
     """
     rows = store_table(docs.select(
         "doc_id", "source", count_words("text").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.coalesce("text", F.lit("")))).alias("_order")), "mix")
+        _order(seed).alias("order_hash")), "mix")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     quotas = block_quotas(source_targets(sizes, weights, share), block_words, shards)
     quotas = quotas.withColumnRenamed("source", "_source")
-    streamed = running_start(rows, "_order", "size", "_start", groups=["source"], ties=["doc_id"])
+    streamed = running_start(rows, "order_hash", "size", "_start", groups=["source"], ties=["doc_id"])
     quota = F.least(F.element_at("quotas", -1) * block_words, MOST_REPEATS * F.col("source_size"))
     rounds = F.when(F.col("source_size") > 0, F.floor(quota / F.col("source_size"))).otherwise(0)
     part = F.greatest(F.lit(0), F.least(F.col("size"), quota - rounds * F.col("source_size") - F.col("_start")))
@@ -108,7 +113,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     return (streamed.join(quotas, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("taken", (rounds * F.col("size") + part).cast("bigint"))
             .withColumn("shard", F.when(F.col("taken") > 0, F.least(shard, F.lit(shards - 1))))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "shard"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", "shard",
+                    "order_hash"))
 
 
 @F.pandas_udf(StringType())
@@ -119,19 +125,18 @@ def _first_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.
                          for text, n in zip(texts, counts)], dtype=object)
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row for
     each time a document is taken, cut to its first words where only a part
     is. Documents without words, which weigh nothing, stay as they are.
 
     ``docs`` needs doc_id, text and source; settings as in ``mix_sources``.
-    Rows that share a doc_id must be equal; each is then taken alike.
+    Fully equal rows are all taken alike.
     """
-    taken = (mix_sources(docs, **settings).groupBy("doc_id")
-             .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-             .withColumnRenamed("doc_id", "_id"))
+    taken = (mix_sources(docs, seed=seed, **settings).groupBy(F.col("order_hash").alias("_hash"))
+             .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")))
     times = F.when(F.col("_size") == 0, F.lit(1)).otherwise(F.ceil(F.col("_taken") / F.col("_size")))
-    copies = (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).where(times > 0)
+    copies = (docs.join(taken, _order(seed) == F.col("_hash")).where(times > 0)
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), times.cast("int")))))
     words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
     text = (F.when((F.col("_size") == 0) | (words == F.col("_size")), F.col("text"))

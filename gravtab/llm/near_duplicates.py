@@ -206,8 +206,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     Two documents are linked if they share 80 % or more of their distinct
     shingles; component_id is the smallest doc_id that links lead to, and
     kept marks that document. NULL, empty and blank texts have no shingles and
-    no links. Rows that repeat a doc_id count as one document. ``docs`` needs
-    doc_id (not NULL) and text.
+    no links. Rows that repeat a doc_id count as one document. Documents
+    without a doc_id have no component and are kept. ``docs`` needs doc_id and
+    text.
     """
     spark = docs.sparkSession
 
@@ -227,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         StructField("n_shingles", LongType()), StructField("same", BinaryType()),
         StructField("bands", ArrayType(LongType()))]), described), "shingled")
     # Documents with equal sets are one from here on.
-    distinct = store_table(found.where("n_shingles > 0").groupBy("same")
+    distinct = store_table(found.where("n_shingles > 0 and doc_id is not null").groupBy("same")
                            .agg(F.min("doc_id").alias("id")), "distinct")
     rows = (found.join(distinct.select("id"), F.col("doc_id") == F.col("id"))
             .select("id", F.col("n_shingles").alias("size"), F.explode("bands").alias("key")).distinct())
@@ -247,17 +248,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         component = F.coalesce("component", "id")
     groups = distinct.select("same", component.alias("_component"))
     return (found.join(groups, "same", "left")
-            .withColumn("component_id", F.coalesce("_component", "doc_id"))
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
-                    (F.col("doc_id") == F.col("component_id")).alias("kept")))
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: one document of each
-    group stays, columns unchanged."""
-    kept = (near_duplicate_groups(docs, shingle_words).where("kept")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """The rows of ``docs`` without near duplicates, columns unchanged.
+
+    One document of each group stays, and one row of those that repeat its
+    doc_id. Documents without a doc_id all stay.
+    """
+    kept = store_table(near_duplicate_groups(docs, shingle_words).where("kept and doc_id is not null")
+                       .groupBy(F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_n")), "kept")
+    single = docs.join(kept.where("_n = 1"), F.col("doc_id") == F.col("_kept"), "left_semi")
+    repeated = _chosen(docs, "doc_id", kept.where("_n > 1").select("_kept"), "_kept")
+    return single.union(repeated.dropDuplicates(["doc_id"])).union(docs.where(F.col("doc_id").isNull()))
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
