@@ -34,6 +34,8 @@ BEFORE = PASSAGE - GRAM
 # Strings per sorted run, and about so many per merging task.
 RUN_STRINGS = 100_000
 MERGED_STRINGS = 50_000
+# Passages of a group looked up at a time.
+COMPARED = 1_000_000
 
 _FACTORS = np.random.default_rng(1).integers(0, 2 ** 63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS = np.cumprod(np.full(BEFORE + PASSAGE, _FACTORS[4]), dtype=np.uint64)
@@ -127,21 +129,26 @@ def _group_spans(group: list[tuple]) -> Iterator[tuple]:
             for _, key, check, place, _, _ in group:
                 yield key, check, place - before, place + after
         return
-    around = np.zeros((len(group), BEFORE + PASSAGE), np.uint64)
+    # Running sums over the bytes around each anchor, in one array: equal
+    # passages at the same distance from the anchor have equal differences.
+    sums = np.zeros((len(group), BEFORE + PASSAGE + 1), np.uint64)
     for row, (string, _, _, _, after, before) in enumerate(group):
-        around[row, BEFORE:BEFORE + after] = np.frombuffer(string, np.uint8, after)
-        around[row, BEFORE - before:BEFORE] = np.frombuffer(string, np.uint8, before, after)[::-1]
-    # Equal passages at the same distance from the anchor have equal sums.
-    sums = np.cumsum((around + np.uint64(1)) * _POWERS, axis=1, dtype=np.uint64)
-    sums = np.hstack([np.zeros((len(group), 1), np.uint64), sums])
-    passages = sums[:, PASSAGE:] - sums[:, :-PASSAGE]
-    order = np.argsort(passages, axis=0, kind="stable")
-    ordered = np.take_along_axis(passages, order, 0)
-    same = np.zeros((len(group) + 1, passages.shape[1]), bool)
-    same[1:-1] = ordered[1:] == ordered[:-1]
-    again = np.empty(passages.shape, bool)
-    np.put_along_axis(again, order, same[1:] | same[:-1], 0)
-    starts = np.arange(passages.shape[1]) - BEFORE
+        sums[row, BEFORE + 1:BEFORE + 1 + after] = np.frombuffer(string, np.uint8, after)
+        sums[row, BEFORE + 1 - before:BEFORE + 1] = np.frombuffer(string, np.uint8, before, after)[::-1]
+    sums[:, 1:] += np.uint64(1)
+    sums[:, 1:] *= _POWERS
+    np.cumsum(sums, axis=1, out=sums)
+    again = np.zeros((len(group), BEFORE + 1), bool)
+    columns = max(1, COMPARED // len(group))
+    for first in range(0, BEFORE + 1, columns):
+        last = min(first + columns, BEFORE + 1)
+        passages = sums[:, first + PASSAGE:last + PASSAGE] - sums[:, first:last]
+        order = np.argsort(passages, axis=0, kind="stable")
+        ordered = np.take_along_axis(passages, order, 0)
+        same = np.zeros((len(group) + 1, last - first), bool)
+        same[1:-1] = ordered[1:] == ordered[:-1]
+        np.put_along_axis(again[:, first:last], order, same[1:] | same[:-1], 0)
+    starts = np.arange(BEFORE + 1) - BEFORE
     for row, (_, key, check, place, after, before) in enumerate(group):
         found = starts[again[row] & (starts >= -before) & (starts + PASSAGE <= after)]
         if len(found):
