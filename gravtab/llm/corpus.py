@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # at a time, so no task sorts a whole group.
 CELL_BITS = 12
 
+# Texts are split into words so many bytes at a time (at least one text).
+SLICE_BYTES = 4_000_000
+
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
@@ -63,18 +68,27 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about SLICE_BYTES of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    starts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+    for first, last in zip(starts[:-1].tolist(), starts[1:].tolist()):
+        yield batch.slice(first, last - first)
+
+
 def with_text_features(docs: DataFrame, keep: Sequence[str], fields: StructType,
                        features: Callable[[list[bytes]], list]) -> DataFrame:
     """The columns ``keep`` of ``docs`` and new columns computed from the text.
 
-    ``features`` gets the texts of one Arrow batch and returns one list or
+    ``features`` gets the texts of some rows and returns one list or
     array per field. Rows stay where they are; nothing is shuffled.
     """
     chosen = docs.select(*keep, F.col("text").alias("_text"))
     schema = StructType(chosen.schema.fields[:-1] + fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, len(keep))):
             new = features(byte_texts(batch.column(len(keep))))
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:len(keep)] + [pa.array(values) for values in new],

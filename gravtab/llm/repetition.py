@@ -25,7 +25,7 @@ PASSAGE_WORDS = 10
 MOST_COVERED_PERCENT = 30
 LONGEST_REPEAT = 300
 # Texts are put into one suffix array up to so many words at a time.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 250_000
 
 MEASURES = StructType([StructField(name, LongType()) for name in (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

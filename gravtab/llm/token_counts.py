@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gravtab.llm.corpus import byte_texts, read_documents
+from gravtab.llm.corpus import byte_texts, read_documents, text_slices
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -82,7 +82,7 @@ def document_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, known = piece_scores(model_file), {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             texts = [text.split() for text in byte_texts(batch.column(1))]
             if len(known) > REMEMBERED_WORDS:
                 known = {}
