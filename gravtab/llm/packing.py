@@ -28,7 +28,7 @@ CAPACITY = 2048
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # Token ids of words are remembered per worker process: so many words, each so long.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 64
 # Marks at the end of a word, after a letter, are tokens of their own.
 END_MARKS = b",.;:!?*$%&#"
@@ -52,14 +52,11 @@ class _WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(END_MARKS)
         if stem != word and stem.decode()[-1:].isalpha():
-            packed = self[stem] + self[word[len(stem):]]
-        elif word.isalpha() and not word.islower():
-            packed = self[word.lower()]
-        else:
-            packed = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+            return self[stem] + self[word[len(stem):]]
+        if word.isalpha() and not word.islower():
+            return self[word.lower()]
+        packed = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        if len(word) <= REMEMBERED_BYTES and len(self) < REMEMBERED_WORDS:
             self[word] = packed
         return packed
 
