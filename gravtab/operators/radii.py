@@ -21,11 +21,13 @@ KEYS = ("run_id", "t")
 # Running masses are summed as exact decimals, so that the comparison with a
 # fraction of the total does not depend on summation order: with n equal
 # masses, the running mass after n/2 bodies is exactly half the total.
+# Masses are taken relative to the largest of their snapshot, so any unit fits.
 MASS_DECIMAL = "decimal(24,18)"
 
 
-def exact_mass(c="m"):
-    return F.col(c).cast(MASS_DECIMAL)
+def exact_mass():
+    share = F.when(F.col("m_largest") > 0, F.col("m") / F.col("m_largest")).otherwise(0.0)
+    return share.cast(MASS_DECIMAL)
 
 
 def reaches(running, top, q: float):
@@ -42,8 +44,9 @@ def with_centre_distance(states: DataFrame, keys: Sequence[str] = KEYS) -> DataF
     b = states.where(all_not_null(("x", "y", "z", "m")))
     m = F.col("m")
     centre = b.groupBy(*keys).agg(F.sum(m).alias("_m"),
+                                  F.max(F.abs(m)).alias("m_largest"),
                                   *[F.sum(m * F.col(a)).alias("_s" + a) for a in POSITION])
-    centre = centre.select(*keys, F.col("_m").alias("m_total"),
+    centre = centre.select(*keys, F.col("_m").alias("m_total"), "m_largest",
                            *[safe_div(F.col("_s" + a), F.col("_m")).alias("cm_" + a)
                              for a in POSITION])
     d = [F.col(a) - F.col("cm_" + a) for a in POSITION]
@@ -55,7 +58,8 @@ def _running_mass(bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy("d", "id")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (bodies.withColumn("rank", F.row_number().over(order))
-            .withColumn("running", F.sum(exact_mass()).over(running)))
+            .withColumn("running", F.sum(exact_mass()).over(running))
+            .withColumn("m_enclosed", F.sum("m").over(running)))
 
 
 def mass_radii(states: DataFrame, fractions: dict[str, float],
@@ -85,7 +89,7 @@ def mass_profile(states: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     b = with_centre_distance(states, keys).where(F.col("cm_x").isNotNull())
     r = _running_mass(b, keys)
     return r.select(*keys, "id", "d", F.col("rank").cast("bigint"),
-                    F.col("running").cast("double").alias("m_enclosed"))
+                    "m_enclosed")
 
 
 def closest_to_centroid(states: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gravtab.session import store_table
+
 
 def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,6 +35,9 @@ def values_at_ranks(df: DataFrame, group: Sequence[str], value: str, wanted: Dat
               .sortWithinPartitions(*group, value)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # The range bounds come from a sample, so the numbered rows are stored:
+    # computed twice, they could be cut in different places.
+    ranked = store_table(ranked, "ranked")
     parts = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"),
                                                F.min("_mid").alias("_m0"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)

@@ -12,7 +12,6 @@ from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
 
 STEP_COLUMNS = ("run_id", "t", "id", "t_next", *STATE)
-MAX_REPLAY_STEPS = 10
 # Two snapshot times are one step apart when |t2 - t - dt| <= 1e-9 * max(1, |t|).
 ONE_STEP_TOLERANCE = 1e-9
 
@@ -96,25 +95,30 @@ def one_step_residual_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "n_pairs", "n_matched", "n_unmatched", "rmse_pos", "rmse_vel", "max_pos_err")
 
 
-def _replay_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Systems with k = round((t2 - t)/dt) steps to their next snapshot (1..10)."""
+def _replay_plan(spark: SparkSession, base_dir: str, most_steps: int | None) -> DataFrame:
+    """Systems with k = round((t2 - t)/dt) steps to their next snapshot, k from
+    1 to ``most_steps`` (None: any number)."""
     states = load_states(spark, base_dir)
     s = systems(spark, base_dir)
     nxt = _next_times(states)
     plan = s.join(nxt, on=["run_id", "t"])
     plan = plan.withColumn("k", F.round((F.col("t2") - F.col("t")) / F.col("dt")).cast("int"))
-    return plan.where((F.col("k") >= 1) & (F.col("k") <= MAX_REPLAY_STEPS))
+    plan = plan.where(F.col("k") >= 1)
+    return plan if most_steps is None else plan.where(F.col("k") <= most_steps)
 
 
-def predict_next_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def predict_next_snapshot(spark: SparkSession, base_dir: str, most_steps: int | None = 10) -> DataFrame:
     """Replay every snapshot k steps of its run's method to its next snapshot time.
 
+    Snapshots more than ``most_steps`` before the next one are left out; with
+    None, none is.
+
     Each iteration advances the systems that still need steps (one plan over
     all of them) and is checkpointed, so the lineage stays one step long.
     Systems that have taken all their steps leave the loop and are not
     written again.
     """
-    cur = cut_lineage(_replay_plan(spark, base_dir).select(
+    cur = cut_lineage(_replay_plan(spark, base_dir, most_steps).select(
         *KEYS, "id", *POSITION, *VELOCITY, "m", "g", "dt", "method", "t2", "k"))
     carry = ["g", "dt", "method", "t2", "k"]
     top = cur.agg(F.max("k")).first()[0] or 0
@@ -133,9 +137,9 @@ def predict_next_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.select(*KEYS, "id", F.col("t2").alias("t_next"), *STATE, "k")
 
 
-def multi_step_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+def multi_step_audit(spark: SparkSession, base_dir: str, most_steps: int | None = 10) -> DataFrame:
     """Per run: error of k-step replays against the recorded next snapshots."""
-    replay = predict_next_snapshot(spark, base_dir)
+    replay = predict_next_snapshot(spark, base_dir, most_steps)
     rec = _recorded(load_states(spark, base_dir))
     j = replay.join(rec, on=[replay["run_id"] == rec["run_id"], replay["t_next"] == rec["t_rec"],
                              replay["id"] == rec["id"]]).drop(rec["run_id"]).drop(rec["id"])

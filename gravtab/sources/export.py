@@ -34,6 +34,7 @@ def write_states_csv(states: DataFrame, target: str, replace: bool = False) -> N
      .sortWithinPartitions("run_id", "t", "id")
      .write.mode("overwrite" if replace else "errorifexists")
      .partitionBy("run_id")
+     .option("partitionOverwriteMode", "static")  # else runs that are gone would stay
      .option("compression", "gzip")
      .options(**CSV_OPTIONS)
      .csv(target))

@@ -173,4 +173,4 @@ def write_cluster_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -
     named = rows.withColumn("file", F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1))
     (named.repartition("file").sortWithinPartitions("file", "id")
      .select("file", "id", *STATE)
-     .write.mode(mode).option("header", True).partitionBy("file").csv(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").option("header", True).partitionBy("file").csv(path))
