@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 CELL_BITS = 12
 
 # Texts are split into words so many bytes at a time (at least one text).
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -39,6 +39,8 @@ MISS = 1e-6
 SENT_IDS = 500_000
 # Each round has so many times the leaders of the one before.
 MORE_LEADERS = 8
+# Pairs compared at a time.
+COMPARED_PAIRS = 500
 # Shingles hashed at a time, to stay in the processor's cache.
 HASHED = 1 << 16
 
@@ -113,26 +115,28 @@ def _compared(pairs: DataFrame, sets: DataFrame, measure_all: bool) -> DataFrame
     """
     fewest = least_matches()
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if frame.empty:
-                continue
-            left, right = (np.frombuffer(b"".join(frame[c]), np.uint32).reshape(len(frame), -1)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(first, COMPARED_PAIRS) for whole in batches
+                      for first in range(0, whole.num_rows, COMPARED_PAIRS)):
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(len(batch), -1)
                            for c in ("signature_a", "signature_b"))
-            likely, matches = np.arange(len(frame)), np.zeros(len(frame), int)
-            for batch, least in enumerate(fewest):
-                part = slice(batch * BATCH_HASHES, (batch + 1) * BATCH_HASHES)
+            likely, matches = np.arange(len(batch)), np.zeros(len(batch), int)
+            for number, least in enumerate(fewest):
+                part = slice(number * BATCH_HASHES, (number + 1) * BATCH_HASHES)
                 matches[likely] += (left[likely, part] == right[likely, part]).sum(1)
                 likely = likely[matches[likely] >= least]
-            frame["similar"] = np.isin(np.arange(len(frame)), likely)
+            similar = np.isin(np.arange(len(batch)), likely)
             if not measure_all:
-                frame = frame.iloc[likely].copy()
-            sets = [(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-                    for a, b in zip(frame["shingles_a"], frame["shingles_b"])]
-            frame["common"] = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], int)
-            union = np.array([len(a) + len(b) for a, b in sets], int) - frame["common"]
-            frame["similar"] &= 100 * frame["common"] >= SIMILAR_PERCENT * union
-            yield frame[["a", "b", "common", "similar"]]
+                batch, similar = batch.take(pa.array(likely)), similar[likely]
+            common, union = np.zeros((2, len(batch)), np.int64)
+            for row, (a, b) in enumerate(zip(batch.column("shingles_a"), batch.column("shingles_b"))):
+                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+                common[row] = len(np.intersect1d(a, b, assume_unique=True))
+                union[row] = len(a) + len(b) - common[row]
+            similar &= 100 * common >= SIMILAR_PERCENT * union
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(common), pa.array(similar)],
+                names=["a", "b", "common", "similar"])
 
     ends = store_table(pairs.select(F.explode(F.array("a", "b")).alias("end")).distinct(), "ends")
     sets = _chosen(sets, "id", ends, "end")
@@ -142,7 +146,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, measure_all: bool) -> DataFrame
                            F.col("shingles").alias("shingles_" + name))
 
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .mapInPandas(compare, "a bigint, b bigint, common bigint, similar boolean"))
+            .mapInArrow(compare, "a bigint, b bigint, common bigint, similar boolean"))
 
 
 def _chosen(rows: DataFrame, key: str, ids: DataFrame, name: str) -> DataFrame:
