@@ -40,6 +40,21 @@ def elementwise(left: DataFrame, right: DataFrame, keys: Sequence[str], op: str,
                              for c in cols])
 
 
+def elementwise_with_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], ops: Sequence[str],
+                           cols: Sequence[str]) -> DataFrame:
+    """Per op and key of either table: op, keys, side (both, left or right) and
+    ``left.c op right.c`` of each column; NULL where a side is missing, a value
+    is NULL or a divisor is 0. The tables are joined once for all ops."""
+    l_ = left.select(*keys, F.lit(True).alias("_l"), *[F.col(c).alias("_l_" + c) for c in cols])
+    r_ = right.select(*keys, F.lit(True).alias("_r"), *[F.col(c).alias("_r_" + c) for c in cols])
+    side = F.when(F.col("_r").isNull(), "left").when(F.col("_l").isNull(), "right").otherwise("both")
+    values = F.array(*[F.struct(F.lit(op).alias("op"), *[
+        _OPS[op](F.col("_l_" + c), F.col("_r_" + c)).alias(c) for c in cols]) for op in ops])
+    return (l_.join(r_, on=list(keys), how="full")
+            .select(*keys, side.alias("side"), F.inline(values))
+            .select("op", *keys, "side", *cols))
+
+
 def abs_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequence[str],
              prefix: str = "d_") -> DataFrame:
     """|left - right| per matched key and column, NULL when either side is NULL."""

@@ -50,6 +50,25 @@ def values_at_ranks(df: DataFrame, group: Sequence[str], value: str, wanted: Dat
     return found.select(*group, F.col("_rank").alias(rank), F.col(value))
 
 
+def global_positions(df: DataFrame, order: Sequence[str], name: str = "index") -> DataFrame:
+    """Add the 1-based position of each row in the order of the columns
+    ``order``, which must be unique, over the whole table.
+
+    Rows are range-partitioned and sorted within partitions; each partition is
+    offset by the rows of those before it. Only one row per partition goes
+    through a single task.
+    """
+    ranked = store_table(df.repartitionByRange(_partitions(df.sparkSession), *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
+             .select("_pid", (F.coalesce(F.sum("_c").over(earlier), F.lit(0)) - F.col("_m0") + 1).alias("_off")))
+    return (ranked.join(F.broadcast(parts), "_pid")
+            .select((F.col("_mid") + F.col("_off")).alias(name), *df.columns))
+
+
 def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
                       probs: dict[str, float]) -> DataFrame:
     """Percentiles by linear interpolation between order statistics (the

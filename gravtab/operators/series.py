@@ -85,3 +85,10 @@ def path_length(states: DataFrame, group: Sequence[str], order: str) -> DataFram
     return b.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_states"), F.min(order).alias("t_first"),
         F.max(order).alias("t_last"), F.coalesce(F.sum("_step"), F.lit(0.0)).alias("path"))
+
+
+def next_times(states: DataFrame) -> DataFrame:
+    """(run_id, t, t2): each snapshot time with the run's next larger one."""
+    times = states.select("run_id", "t").where(F.col("t").isNotNull()).distinct()
+    w = Window.partitionBy("run_id").orderBy("t")
+    return times.withColumn("t2", F.lead("t").over(w)).where(F.col("t2").isNotNull())

@@ -9,11 +9,14 @@ from gravtab.functions.columns import STATE, all_not_null
 from gravtab.operators import compare
 from gravtab.operators.pairs import pair_potential
 from gravtab.operators.snapshot_stats import kinetic_term
+from gravtab.session import output_folder, store_table, write_mode
 from gravtab.sources.bodies import capped_bodies, merge_bodies
+from gravtab.sources.landed import parse_check_results
 from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
 
-CHECK_CSV_COLUMNS = ("name", "E", "targetE", "difference")
+# A stored energy agrees with the recomputed one up to this difference.
+RESULT_TOLERANCE = 1e-4
 
 
 def file_name(path_col):
@@ -32,8 +35,20 @@ def body_energy(bodies: DataFrame, key: str, g: float = 1.0) -> DataFrame:
             .select(key, (F.col("_t") + F.lit(-g) * F.coalesce(F.col("pair_sum"), F.lit(0.0))).alias("e")))
 
 
-def energy_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each cluster file's total energy (G = 1) against its model's target."""
+def energy_check(spark: SparkSession, base_dir: str, target: str | None = None,
+                 replace: bool = False) -> DataFrame:
+    """Each cluster file's total energy (G = 1) against its model's target.
+
+    The result is also written to ``target`` as CSV (default: a new folder
+    under the checkpoint directory).
+    """
+    result = store_table(cluster_energies(spark, base_dir), "energy-check")
+    write_check_csv(result, output_folder(spark, target, "energy-check-csv"), write_mode(replace))
+    return result
+
+
+def cluster_energies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """cluster_id, name, e, target_e, difference and passed of every cluster."""
     clusters = read_table(spark, base_dir, "clusters")
     bodies = merge_bodies(read_table(spark, base_dir, "cluster_bodies"))
     targets = read_table(spark, base_dir, "check_targets")
@@ -41,7 +56,6 @@ def energy_check(spark: SparkSession, base_dir: str) -> DataFrame:
     j = (clusters.select("cluster_id", "file_path", "model")
          .join(e, on="cluster_id", how="left")
          .join(targets, on="model", how="left"))
-    diff = F.abs(F.col("e") - F.col("target_e"))
     return j.select(
         "cluster_id", file_name(F.col("file_path")).alias("name"),
         F.coalesce(F.col("e"), F.lit(0.0)).alias("e"), "target_e",
@@ -57,6 +71,28 @@ def write_check_csv(result: DataFrame, path: str, mode: str = "errorifexists") -
      .write.mode(mode).option("header", True).csv(path))
 
 
+def check_results_vs_energy_check(spark: SparkSession, base_dir: str, target: str | None = None,
+                                  replace: bool = False) -> DataFrame:
+    """Stored energy-check results against the energy of the cluster they name.
+
+    A name that no cluster or several clusters have is not compared. Ragged
+    lines go to ``target`` (default: a new folder under the checkpoint directory).
+    """
+    stored, rejected = parse_check_results(read_table(spark, base_dir, "check_archive"), prefix="")
+    rejected.write.mode(write_mode(replace)).parquet(output_folder(spark, target, "check-quarantine"))
+    named = (cluster_energies(spark, base_dir).groupBy("name")
+             .agg(F.count(F.lit(1)).alias("n_clusters"), F.min("cluster_id").alias("cluster_id"),
+                  F.min("e").alias("e")))
+    single = F.col("n_clusters") == 1
+    difference = F.when(single, F.abs(F.col("e_stored") - F.col("e")))
+    return (stored.select("file_path", "line_no", "name", F.col("e").alias("e_stored"))
+            .join(named, "name", "left")
+            .select("file_path", "line_no", "name", "e_stored",
+                    F.coalesce("n_clusters", F.lit(0).cast("bigint")).alias("n_clusters"),
+                    F.when(single, F.col("cluster_id")).alias("cluster_id"), F.when(single, F.col("e")).alias("e"),
+                    difference.alias("difference"), (difference <= RESULT_TOLERANCE).alias("agrees")))
+
+
 def cluster_catalog_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate every cluster against its declared size and its body rows."""
     clusters = read_table(spark, base_dir, "clusters")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gravtab.functions.text import number_after
 from gravtab.operators.series import relative_drift
 from gravtab.plans.physics import total_energy
-from gravtab.sources.snapshots import latest_non_null
+from gravtab.session import output_folder
+from gravtab.sources.snapshots import latest_non_null, write_by_run
 from gravtab.sources.tables import read_table
 
 
@@ -24,15 +25,17 @@ def drift_table(diag_log: DataFrame) -> DataFrame:
         "run_id", "t", "e", "e0", "de")
 
 
-def diag_energy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Relative drift of every logged energy against the run's first one."""
-    return drift_table(read_table(spark, base_dir, "diag_log"))
+def diag_energy_drift(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Relative drift of every logged energy against the run's first one.
 
-
-def write_drift_table(drift: DataFrame, path: str) -> None:
-    """Write the drift table partitioned by run_id, replacing the runs it holds."""
-    (drift.repartition("run_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    The table is written to ``target`` (default: a new folder under the
+    checkpoint directory) by run_id, replacing the runs it holds, and returned
+    read back.
+    """
+    folder = output_folder(spark, target, "energy-drift")
+    write_by_run(drift_table(read_table(spark, base_dir, "diag_log")), folder)
+    return (spark.read.schema("run_id bigint, t double, e double, e0 double, de double").parquet(folder)
+            .select("run_id", "t", "e", "e0", "de"))
 
 
 def size_label(run_name):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gravtab.operators import neighbours as nb
 from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
-from gravtab.session import store_table
-from gravtab.sources.snapshots import load_states
+from gravtab.session import output_folder, store_table
+from gravtab.sources.snapshots import (load_states, path_time_mismatches, read_states, write_by_run,
+                                       write_states)
 from gravtab.sources.tables import read_table
 
 
@@ -35,9 +36,19 @@ def _pair_states_g(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.with_g(_pair_states(spark, base_dir), read_table(spark, base_dir, "runs"))
 
 
-def ingest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean snapshot table: one state per (run_id, t, id)."""
-    return _states(spark, base_dir)
+def ingest_snapshots(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the clean snapshot table, one state per (run_id, t, id), and
+    return it read back.
+
+    ``target`` (default: a new folder under the checkpoint directory) gets the
+    table ``states`` by run_id, and in ``time_mismatches`` the rows whose time
+    differs from that in their file path. Running it again, also after a stop,
+    replaces the runs it reads and leaves others as they are.
+    """
+    folder = output_folder(spark, target, "snapshot-table")
+    write_by_run(path_time_mismatches(read_table(spark, base_dir, "snapshots")), f"{folder}/time_mismatches")
+    write_states(load_states(spark, base_dir), f"{folder}/states")
+    return read_states(spark, f"{folder}/states")
 
 
 def centre_of_mass(spark: SparkSession, base_dir: str) -> DataFrame:

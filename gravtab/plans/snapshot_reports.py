@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gravtab.functions.columns import POSITION, STATE, all_not_null
 from gravtab.operators import compare
-from gravtab.operators.series import cadence_keep, path_length, sequence_number
+from gravtab.operators.ranking import global_positions
+from gravtab.operators.series import cadence_keep, next_times, path_length, sequence_number
 from gravtab.operators.snapshot_stats import centre_of_mass
+from gravtab.session import store_table
 from gravtab.sources.snapshots import load_states, path_time, snapshot_time
 from gravtab.sources.tables import read_table
 
@@ -135,6 +137,22 @@ def snapshot_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequence_number(snaps, ["run_id"], "t").select("run_id", "t", "idx", "n_bodies")
 
 
+def snapshot_global_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One gap-free index over the states of all runs, by time, run and body."""
+    return global_positions(load_states(spark, base_dir).select("run_id", "t", "id"), ["t", "run_id", "id"])
+
+
+def state_elementwise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum, difference, product and ratio of every recorded state and the same
+    body's next one, with the bodies that only one of the two snapshots has."""
+    states = store_table(load_states(spark, base_dir).select("run_id", "t", "id", *STATE), "states")
+    times = next_times(states)
+    left = states.join(times, ["run_id", "t"], "left_semi")
+    right = (states.withColumnRenamed("t", "t2").join(times, ["run_id", "t2"])
+             .select("run_id", "t", "id", *STATE))
+    return compare.elementwise_with_sides(left, right, ["run_id", "t", "id"], ["+", "-", "*", "/"], STATE)
+
+
 def cadence_sample(spark: SparkSession, base_dir: str, interval: float = 0.1) -> DataFrame:
     """Snapshot times kept when thinning each run to a coarser output interval."""
     times = load_states(spark, base_dir).select("run_id", "t").where(F.col("t").isNotNull()).distinct()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravtab.functions.columns import POSITION, STATE, VELOCITY, all_not_null
 from gravtab.operators.integrate import KEYS, METHODS, step, step_by_method as step_all
-from gravtab.session import cut_lineage
+from gravtab.operators.series import next_times
+from gravtab.operators.snapshot_stats import total_energy
+from gravtab.session import cut_lineage, store_table
 from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
 
@@ -46,11 +48,23 @@ def step_by_method(spark: SparkSession, base_dir: str) -> DataFrame:
     return step_all(systems(spark, base_dir)).select(*STEP_COLUMNS, "method")
 
 
-def _next_times(states: DataFrame) -> DataFrame:
-    """(run_id, t, t2): each snapshot time with the run's next larger one."""
-    times = states.select("run_id", "t").where(F.col("t").isNotNull()).distinct()
-    w = Window.partitionBy("run_id").orderBy("t")
-    return times.withColumn("t2", F.lead("t").over(w)).where(F.col("t2").isNotNull())
+def step_method_energy_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, the relative energy error that one step of its method adds."""
+    before = store_table(systems(spark, base_dir), "systems")
+    runs = read_table(spark, base_dir, "runs").select("run_id", "method", "dt", "g")
+    columns = ("run_id", "t", "id", *STATE)
+    both = store_table(before.select(*columns, F.lit(False).alias("stepped")).union(
+        step_all(before).select(*columns, F.lit(True))), "stepped")
+    # One pair join serves both energies.
+    energy = total_energy(both.join(runs.select("run_id", "g"), "run_id"), ("run_id", "t", "stepped"))
+    added = (energy.groupBy("run_id", "t")
+             .agg(F.max(F.when(~F.col("stepped"), F.col("e"))).alias("e0"),
+                  F.max(F.when(F.col("stepped"), F.col("e"))).alias("e1"))
+             .where("e0 <> 0 and e1 is not null")
+             .select("run_id", F.abs((F.col("e1") - F.col("e0")) / F.col("e0")).alias("de")))
+    per_run = added.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_snapshots"), F.avg("de").alias("mean_abs_de"),
+                                          F.max("de").alias("max_abs_de"))
+    return runs.join(per_run, "run_id").select("run_id", "method", "dt", "n_snapshots", "mean_abs_de", "max_abs_de")
 
 
 def _recorded(states: DataFrame) -> DataFrame:
@@ -72,10 +86,11 @@ def one_step_residual_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     recorded snapshot, where the two are exactly one step apart."""
     states = load_states(spark, base_dir)
     runs = read_table(spark, base_dir, "runs").select("run_id", "dt")
-    nxt = _next_times(states).join(runs, on="run_id")
+    nxt = next_times(states).join(runs, on="run_id")
     tol = F.lit(ONE_STEP_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(F.col("t")))
     audited = nxt.where(F.abs(F.col("t2") - F.col("t") - F.col("dt")) <= tol).select("run_id", "t", "t2")
-    pred = step_all(systems(spark, base_dir)).join(audited, on=["run_id", "t"])
+    pred = step_all(systems(spark, base_dir).join(audited.select("run_id", "t"), on=["run_id", "t"], how="left_semi"))
+    pred = pred.join(audited, on=["run_id", "t"])
     pairs = pred.select("run_id", "t", "t2").distinct()
     rec = (_recorded(states)
            .join(pairs.select("run_id", F.col("t2").alias("t_rec"), "t"), on=["run_id", "t_rec"]))
@@ -100,7 +115,7 @@ def _replay_plan(spark: SparkSession, base_dir: str, most_steps: int | None) ->
     1 to ``most_steps`` (None: any number)."""
     states = load_states(spark, base_dir)
     s = systems(spark, base_dir)
-    nxt = _next_times(states)
+    nxt = next_times(states)
     plan = s.join(nxt, on=["run_id", "t"])
     plan = plan.withColumn("k", F.round((F.col("t2") - F.col("t")) / F.col("dt")).cast("int"))
     plan = plan.where(F.col("k") >= 1)

@@ -87,6 +87,15 @@ def store_table(df: DataFrame, name: str = "stored") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def output_folder(spark: SparkSession, target: str | None, name: str) -> str:
+    """``target``, or without one a new folder under the checkpoint directory."""
+    return target.rstrip("/") if target else scratch_path(spark, name)
+
+
+def write_mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint directory for intermediate tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

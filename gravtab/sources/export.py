@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from gravtab.functions.columns import STATE
+from gravtab.sources.snapshots import spread_by_run
+from gravtab.sources.typed_files import CSV_OPTIONS
 
 CSV_COLUMNS = ("id", *STATE, "t")
 CSV_SCHEMA = StructType(
     [StructField("id", IntegerType())]
     + [StructField(c, DoubleType()) for c in (*STATE, "t")]
     + [StructField("run_id", LongType())])
-CSV_OPTIONS = {"header": "true", "nullValue": "", "nanValue": "NaN",
-               "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
 def write_states_csv(states: DataFrame, target: str, replace: bool = False) -> None:
@@ -29,8 +29,7 @@ def write_states_csv(states: DataFrame, target: str, replace: bool = False) -> N
     Fails if ``target`` exists unless ``replace`` is set. Rows are clustered
     by run so each run folder gets files from a few tasks, not from all.
     """
-    (states.select("run_id", *CSV_COLUMNS)
-     .repartition("run_id")
+    (spread_by_run(states.select("run_id", *CSV_COLUMNS))
      .sortWithinPartitions("run_id", "t", "id")
      .write.mode("overwrite" if replace else "errorifexists")
      .partitionBy("run_id")

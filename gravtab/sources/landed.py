@@ -12,12 +12,13 @@ are processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravtab.functions.columns import STATE
 from gravtab.functions.text import parse_decimal, strip_line
 from gravtab.operators.ranking import row_positions
+from gravtab.sources.typed_files import CSV_OPTIONS
 
 CLUSTER_PREFIX = "incoming/csv/"
 GENERATOR_PREFIX = "incoming/raw/"
@@ -94,14 +95,14 @@ def parse_cluster_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bodies, quarantine
 
 
-def parse_check_results(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_check_results(lines: DataFrame, prefix: str = CHECK_PREFIX) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines of headerless energy-check results.
 
     A line (trailing CR and outer white space removed) must split into
     exactly 4 fields: a non-empty name and three finite decimals. Ragged
     lines, such as ones with a fifth field, are quarantined, not truncated.
     """
-    res = under(lines, CHECK_PREFIX).select(
+    res = under(lines, prefix).select(
         "file_path", "line_no", "line", strip_line(F.col("line")).alias("_s"))
     res = res.where(F.col("_s") != "").withColumn("_f", F.split(F.col("_s"), ",", -1))
     typed = res.select("file_path", "line_no", "line", F.size("_f").alias("_n"),
@@ -159,18 +160,17 @@ def convert_generator_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def write_bodies(bodies: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a typed body table as Parquet."""
-    bodies.write.mode(mode).parquet(path)
-
-
 def write_cluster_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One headed CSV (id,x,y,z,vx,vy,vz,m) per source file, rows by id.
+    """One headed CSV (id,x,y,z,vx,vy,vz,m) per file_path, rows by id.
 
-    Rows of a file are brought to one task (a file is one cluster) and the
-    output is partitioned by the file name, so each folder holds one file.
+    The rows of a file are brought to one task, as a file is one cluster.
     """
-    named = rows.withColumn("file", F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1))
-    (named.repartition("file").sortWithinPartitions("file", "id")
-     .select("file", "id", *STATE)
-     .write.mode(mode).option("partitionOverwriteMode", "static").option("header", True).partitionBy("file").csv(path))
+    (rows.select("file_path", "id", *STATE).repartition("file_path").sortWithinPartitions("file_path", "id")
+     .write.mode(mode).option("partitionOverwriteMode", "static").options(**CSV_OPTIONS)
+     .partitionBy("file_path").csv(path))
+
+
+def read_cluster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``write_cluster_csv`` read back."""
+    schema = "id int, " + ", ".join(f"{c} double" for c in STATE) + ", file_path string"
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select("file_path", "id", *STATE)

@@ -18,6 +18,10 @@ from gravtab.sources.tables import read_table
 # The folder holding a snapshot file is named 't<time as printed>'.
 PATH_TIME_PATTERN = r"/t([^/]*)/[^/]*$"
 STATE_COLUMNS = ("run_id", "t", "id") + STATE + ("written_at",)
+STATE_SCHEMA = ("run_id bigint, t double, id int, " + ", ".join(f"{c} double" for c in STATE)
+                + ", written_at timestamp_ntz")
+# A run's rows are written by up to so many tasks.
+FILES_PER_RUN = 8
 
 
 def path_time(source_file: Column) -> Column:
@@ -64,21 +68,23 @@ def path_time_mismatches(snapshots: DataFrame) -> DataFrame:
             .where(F.col("t_path").isNull() | (F.col("t_path") != F.col("t"))))
 
 
-def write_states(states: DataFrame, path: str) -> None:
-    """Write the clean states partitioned by run_id.
+def spread_by_run(df: DataFrame) -> DataFrame:
+    """Rows brought together by run, a large run split over several tasks by t."""
+    return df.repartition("run_id", F.pmod(F.xxhash64("t"), F.lit(FILES_PER_RUN)))
 
-    Dynamic partition overwrite replaces exactly the run partitions present in
-    ``states``: a rerun after a stop rewrites them whole (no duplicates, no
-    lost rows) and leaves other runs untouched. The commit protocol publishes
-    each job's files atomically.
-    """
-    (states.repartition("run_id", "t")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id")
-     .parquet(path))
+
+def write_by_run(df: DataFrame, path: str) -> None:
+    """Write a table partitioned by run_id, replacing exactly the runs in ``df``:
+    a rerun after a stop leaves no repeated and no lost rows."""
+    (spread_by_run(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(path))
+
+
+def write_states(states: DataFrame, path: str) -> None:
+    """Write the clean states partitioned by run_id."""
+    write_by_run(states.select(*STATE_COLUMNS), path)
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:
     """Read a states table written by ``write_states`` in the canonical column order."""
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
+    return spark.read.schema(STATE_SCHEMA).parquet(path).select(*STATE_COLUMNS)

@@ -58,6 +58,8 @@ KEYS = {
     "late_arrivals_report": ("run_id",),
     "snapshot_index": ("run_id", "t"),
     "cadence_sample": ("run_id", "t"),
+    "snapshot_global_index": ("index",),
+    "state_elementwise": ("op", "run_id", "t", "id"),
     "unstable_runs": ("run_id",),
     "centroid_drift": ("run_id",),
     "track_path_length": ("run_id", "id"),
