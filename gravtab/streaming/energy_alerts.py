@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 from gravtab.plans.energy_log import conservation_summary, drift_table
 
 DEFAULT_LIMIT = 1e-3
-DEFAULT_RUN_BUCKETS = 64
+DEFAULT_RUN_BUCKETS = 256
 LOG_COLUMNS = ("run_id", "t", "e", "written_at")
 SUMMARY_COLUMNS = ("run_id", "t_last", "de_last", "max_abs_de", "alert")
 ALERT_SCHEMA = StructType([
@@ -70,9 +70,9 @@ def merge_batch(batch: DataFrame, batch_id: int, runs: DataFrame, tables: AlertT
     keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keyed.write.mode("append").partitionBy("run_bucket").parquet(tables.log)
-        touched = keyed.select("run_bucket").distinct()
-        log = spark.read.schema(keyed.schema).parquet(tables.log).join(
-            touched, on="run_bucket", how="left_semi")
+        # At most run_buckets numbers; as literals they let the scan skip the other folders.
+        touched = [row.run_bucket for row in keyed.select("run_bucket").distinct().collect()]
+        log = spark.read.schema(keyed.schema).parquet(tables.log).where(F.col("run_bucket").isin(touched))
         summary = summarise(log.drop("run_bucket"), runs, tables.limit).withColumn("run_bucket", bucket)
         summary.persist(StorageLevel.MEMORY_AND_DISK)
         try:

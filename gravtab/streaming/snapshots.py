@@ -1,26 +1,21 @@
 """Streaming ingest of snapshot rows into the clean snapshot table, and the
 per-snapshot energy table kept current from it.
 
-Rows land in any order: repeated, rewritten after restarts, days late. Each
-micro-batch (``foreachBatch``) does three things, all keyed by
-(run_id, t_bucket), where t_bucket = floor(t / bucket_width) groups the
-snapshots of a run into bounded slices of model time:
-
-1. append the batch's raw rows to a landing log partitioned by
-   (run_id, t_bucket);
-2. rebuild the clean states of exactly the buckets the batch touched, by
-   folding every logged row of those buckets (``clean_states``), and replace
-   those buckets of the clean table by dynamic partition overwrite;
-3. optionally recompute the energies of the snapshots in those buckets and
-   replace the same buckets of the energy table.
-
-A batch that is run again after a failure appends the same rows to the log
-once more; the fold treats them as repeats, and the overwrite replaces the
-same buckets, so the tables end up as if every batch had run exactly once.
-Progress (which input files were consumed) lives in the stream checkpoint,
-so a stopped job resumes where it left off. A late row only rewrites its own
-bucket, never the whole run, so a long hot run does not make every batch
-rewrite a tenth of the table.
+Rows land in any order: repeated, rewritten after restarts, days late. All
+tables are partitioned by a fixed number of buckets, hashed from the run and a
+slice of model time. Each micro-batch (``foreachBatch``)
+
+1. appends its raw rows to a landing log;
+2. folds the logged rows of the buckets it touched into clean states
+   (``clean_states``) and replaces those buckets by dynamic partition overwrite;
+3. optionally recomputes the energies of exactly the snapshots it has rows of.
+
+The touched bucket numbers, of which there are few, are filters on the scans,
+so a late row costs one bucket and not the whole log. A batch that is run again
+after a failure appends the same rows once more; the fold treats them as
+repeats, and the tables end up as if every batch had run exactly once. Progress
+(which input files were consumed) lives in the stream checkpoint, so a stopped
+job resumes where it left off.
 """
 
 from __future__ import annotations
@@ -35,70 +30,76 @@ from gravtab.operators import snapshot_stats as stats
 from gravtab.sources.snapshots import clean_states, snapshot_time
 
 RAW_COLUMNS = ("run_id", "t", "id", *STATE, "source_file", "written_at")
-BUCKET_KEYS = ("run_id", "t_bucket")
 DEFAULT_BUCKET_WIDTH = 1.0
+DEFAULT_BUCKETS = 256
+ENERGY_SCHEMA = ("run_id bigint, t double, kinetic double, potential double, e double, n_bodies bigint, "
+                 "bucket bigint")
 
 
-def time_bucket(t: Column, width: float) -> Column:
-    """Slice of model time a snapshot belongs to."""
-    return F.floor(t / F.lit(width)).cast("long")
+def bucket_rows(spark: SparkSession, path: str, schema, numbers: list[int]) -> DataFrame:
+    """Rows of a table in the given buckets; only their folders are read."""
+    return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(numbers))
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition(*BUCKET_KEYS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*BUCKET_KEYS).parquet(path))
+    (df.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
-def _read_buckets(spark: SparkSession, path: str, schema, touched: DataFrame) -> DataFrame:
-    """Rows of ``path`` in the touched buckets (partition-pruned by the join).
-
-    The match is null-safe: rows without a time form a bucket of their own.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    t = touched.select(*[F.col(k).alias("_" + k) for k in BUCKET_KEYS])
-    cond = [rows[k].eqNullSafe(t["_" + k]) for k in BUCKET_KEYS]
-    return rows.join(t, on=cond, how="left_semi")
+def _of_snapshots(rows: DataFrame, snapshots: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join with (_run_id, _t); snapshots without a time match too."""
+    same = F.col("run_id").eqNullSafe(F.col("_run_id")) & F.col("t").eqNullSafe(F.col("_t"))
+    return rows.join(snapshots, same, how)
 
 
 class SnapshotTables:
     """Locations of the landing log, the clean states and the energy table."""
 
-    def __init__(self, root: str, bucket_width: float = DEFAULT_BUCKET_WIDTH):
+    def __init__(self, root: str, bucket_width: float = DEFAULT_BUCKET_WIDTH,
+                 buckets: int = DEFAULT_BUCKETS):
         root = root.rstrip("/")
         self.log = f"{root}/log"
         self.states = f"{root}/states"
         self.energy = f"{root}/energy"
         self.checkpoint = f"{root}/_checkpoint"
         self.bucket_width = bucket_width
+        self.buckets = buckets
+
+    def bucket(self, t: Column) -> Column:
+        """Bucket of a snapshot: runs and slices of model time, hashed."""
+        return F.pmod(F.xxhash64("run_id", F.floor(t / F.lit(self.bucket_width))), F.lit(self.buckets))
 
     def read_states(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.states).drop("t_bucket")
+        return spark.read.parquet(self.states).drop("bucket")
 
     def read_energy(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.energy).drop("t_bucket")
+        return spark.read.parquet(self.energy).drop("bucket")
 
 
 def merge_batch(batch: DataFrame, tables: SnapshotTables, runs: DataFrame | None = None) -> None:
     """Fold one batch of raw snapshot rows into the clean table (and the
     energy table when ``runs`` is given)."""
     spark = batch.sparkSession
-    keyed = batch.select(*RAW_COLUMNS).withColumn(
-        "t_bucket", time_bucket(snapshot_time(), tables.bucket_width))
-    # The batch is read twice (log append, touched buckets); keep it.
+    keyed = batch.select(*RAW_COLUMNS).withColumn("bucket", tables.bucket(snapshot_time()))
+    # The batch is read several times (log append, touched buckets and snapshots); keep it.
     keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        keyed.write.mode("append").partitionBy(*BUCKET_KEYS).parquet(tables.log)
-        touched = keyed.select(*BUCKET_KEYS).distinct()
-        log = _read_buckets(spark, tables.log, keyed.schema, touched)
-        states = clean_states(log.drop("t_bucket")).withColumn(
-            "t_bucket", time_bucket(F.col("t"), tables.bucket_width))
+        touched = [row.bucket for row in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        keyed.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(tables.log)
+        states = clean_states(bucket_rows(spark, tables.log, keyed.schema, touched))
+        states = states.withColumn("bucket", tables.bucket(F.col("t")))
         _overwrite_buckets(states, tables.states)
         if runs is not None:
-            fresh = _read_buckets(spark, tables.states, states.schema, touched)
-            energy = stats.total_energy(stats.with_g(fresh.drop("t_bucket"), runs)).withColumn(
-                "t_bucket", time_bucket(F.col("t"), tables.bucket_width))
-            _overwrite_buckets(energy, tables.energy)
+            changed = keyed.select(F.col("run_id").alias("_run_id"), snapshot_time().alias("_t")).distinct()
+            fresh = _of_snapshots(bucket_rows(spark, tables.states, states.schema, touched), changed, "left_semi")
+            energy = stats.total_energy(stats.with_g(fresh.drop("bucket"), runs))
+            energy = energy.withColumn("bucket", tables.bucket(F.col("t")))
+            # The table must exist to be read.
+            energy.limit(0).write.mode("append").partitionBy("bucket").parquet(tables.energy)
+            others = _of_snapshots(bucket_rows(spark, tables.energy, ENERGY_SCHEMA, touched), changed, "left_anti")
+            _overwrite_buckets(energy.unionByName(others), tables.energy)
     finally:
         keyed.unpersist()
 

@@ -51,6 +51,21 @@ def test_snapshot_batch_applied_twice_and_late_rows(spark, scratch):
     assert abs(energy[2.5].potential + 1.0) < 1e-12
 
 
+def test_late_row_reads_its_bucket_and_recomputes_its_snapshot(spark, scratch):
+    runs = spark.createDataFrame([(1, 1.0, "eul1", 0.1)], RUNS_SCHEMA)
+    tables = snapshots.SnapshotTables(os.path.join(scratch, "t"))
+    rows = [body(1, t, i, float(i), 1) for t in (0.0, 0.5) for i in (1, 2)]
+    snapshots.merge_batch(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), tables, runs)
+    # Both snapshots share a bucket. With another G only the one with a late row may change.
+    late = spark.createDataFrame([body(1, 0.5, 2, 3.0, 9)], SNAPSHOT_SCHEMA)
+    snapshots.merge_batch(late, tables, runs.withColumn("g", F.lit(2.0)))
+    assert {r.t: r.potential for r in tables.read_energy(spark).collect()} == {0.0: -1.0, 0.5: -1.0}
+    assert tables.read_states(spark).schema["run_id"].dataType == LongType()
+    schema = spark.read.parquet(tables.log).schema
+    plan = snapshots.bucket_rows(spark, tables.log, schema, [3])._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_time_taken_from_path_when_missing(spark, scratch):
     tables = snapshots.SnapshotTables(os.path.join(scratch, "t"))
     rows = [body(2, None, 1, 0.0, 1, path="results/r-a/t0.30000000000000004/part-0.csv")]
