@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -41,6 +42,8 @@ SENT_IDS = 500_000
 MORE_LEADERS = 8
 # Pairs compared at a time.
 COMPARED_PAIRS = 500
+# Bits of a set's parity sketch; a multiple of 64.
+SKETCH_BITS = 1024
 # Shingles hashed at a time, to stay in the processor's cache.
 HASHED = 1 << 16
 
@@ -81,6 +84,18 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit. The sketches of two sets differ in at most
+    as many bits as there are shingles in just one of the sets."""
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    words = (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    return reduce(Column.__add__, words)
+
+
 def _band_keys(signature: np.ndarray) -> np.ndarray:
     bands = signature.reshape(len(signature), BANDS, BAND_HASHES).astype(np.uint64)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
@@ -164,7 +179,8 @@ def _linked(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
     In the first round each bucket's smallest id is compared with all others.
     What they have in common with it then bounds what two of them can have in
     common: no more than the smaller share of the first's shingles and the
-    smaller number of other ones. Pairs that can't be similar are left out.
+    smaller number of other ones. Their parity sketches bound in how many
+    shingles they differ. Pairs that can't be similar are left out.
     """
     links, labels, leaders = None, None, 1
     buckets = buckets.withColumn("common", F.col("size"))
@@ -181,11 +197,15 @@ def _linked(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         members = store_table(members.join(heads, "key").withColumn("leads", leads), "members")
         if members.isEmpty():
             return labels
-        first = members.where("leads").select("key", F.col("id").alias("_id"), F.col("size").alias("_size"),
-                                              F.col("common").alias("_common"), F.col("component").alias("_component"))
+        first = members.where("leads").select("key", *[F.col(c).alias("_" + c) for c in members.columns
+                                                       if c not in ("key", "head", "n", "leads")])
         most = (F.least("common", "_common")
                 + F.least(F.col("size") - F.col("common"), F.col("_size") - F.col("_common")))
-        possible = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("size") + F.col("_size"))
+        sizes = F.col("size") + F.col("_size")
+        possible = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * sizes
+        if leaders > 1:
+            possible &= ((100 + SIMILAR_PERCENT) * _differing_bits("sketch", "_sketch")
+                         <= (100 - SIMILAR_PERCENT) * sizes)
         apart = F.col("component") != F.col("_component")
         pairs = store_table(members.join(first, "key").where(apart & (possible | F.lit(leaders == 1)))
                             .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
@@ -195,12 +215,12 @@ def _linked(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = smallest_reachable(links)
-        buckets = members.where("not leads").select("key", "id", "size", "common", "head")
+        buckets = members.where("not leads")
         if leaders == 1:
             shared = compared.select("a", "b", F.col("common").alias("_common"))
             buckets = (buckets.join(shared, (F.col("head") == F.col("a")) & (F.col("id") == F.col("b")))
-                       .withColumn("common", F.col("_common")))
-        buckets = buckets.select("key", "id", "size", "common")
+                       .withColumn("common", F.col("_common")).join(sets.select("id", "sketch"), "id"))
+        buckets = buckets.select("key", "id", "size", "common", "sketch")
         leaders *= MORE_LEADERS
 
 
@@ -226,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
     def compared(texts: list[bytes]) -> list:
         sets = [shingle_set(text, shingle_words) for text in texts]
-        return [[s.tobytes() for s in signatures(sets)], [s.tobytes() for s in sets]]
+        return [[s.tobytes() for s in signatures(sets)], [s.tobytes() for s in sets], [parity_sketch(s) for s in sets]]
 
     found = store_table(with_text_features(docs, ["doc_id"], StructType([
         StructField("n_shingles", LongType()), StructField("same", BinaryType()),
@@ -243,7 +263,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     texts = (_chosen(docs.select("doc_id", "text"), "doc_id", candidates, "id")
              .withColumnRenamed("doc_id", "id"))
     sets = store_table(with_text_features(texts, ["id"], StructType([
-        StructField("signature", BinaryType()), StructField("shingles", BinaryType())]), compared)
+        StructField("signature", BinaryType()), StructField("shingles", BinaryType()),
+        StructField("sketch", ArrayType(LongType()))]), compared)
         .dropDuplicates(["id"]), "sets")
     labels = _linked(buckets, sets)
     component = F.col("id")

@@ -85,6 +85,17 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(5)
+    for size in (0, 1, 50, 3000):
+        a = np.unique(draw.integers(0, 1 << 62, size).astype(np.uint64))
+        b = np.unique(np.r_[a[size // 10:], draw.integers(0, 1 << 62, size // 20 + 1).astype(np.uint64)])
+        bits = near_duplicates.parity_sketch(a) ^ near_duplicates.parity_sketch(b)
+        differing = sum(int(word).bit_count() for word in bits.view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
+        assert size > 50 or differing >= 0.8 * len(np.setxor1d(a, b))
+
+
 def test_packing_round_trip(docs, rows):
     file = packing.vocabulary_file()
     pieces = packing.pack_documents(docs, file, capacity=256).cache()
