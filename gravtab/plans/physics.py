@@ -71,6 +71,11 @@ def total_energy(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.total_energy(_states_g(spark, base_dir))
 
 
+def bound_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gravitationally bound pairs of every snapshot and the extent of their orbits."""
+    return nb.bound_pairs(_pair_states_g(spark, base_dir))
+
+
 def virial_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """2T/|U| of every snapshot."""
     return stats.virial_ratio(total_energy(spark, base_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gravtab.functions.columns import POSITION, STATE, all_not_null
@@ -10,7 +10,8 @@ from gravtab.operators import compare
 from gravtab.operators.ranking import global_positions
 from gravtab.operators.series import cadence_keep, next_times, path_length, sequence_number
 from gravtab.operators.snapshot_stats import centre_of_mass
-from gravtab.session import store_table
+from gravtab.session import output_folder, store_table, write_mode
+from gravtab.sources.landed import read_cluster_csv, write_cluster_csv
 from gravtab.sources.snapshots import load_states, path_time, snapshot_time
 from gravtab.sources.tables import read_table
 
@@ -114,6 +115,53 @@ def restart_resume_point(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_run.join(later, on="run_id").select("run_id", "t", "n_bodies", "n_later")
 
 
+def run_output_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each run's planned snapshots are complete, incomplete or
+    missing, and the first planned time that has no complete one.
+
+    Snapshot k is due at k * dt_out. The simulator writes at the first step that
+    reaches a due time, so a recorded time belongs to the last due time before it.
+    """
+    runs = read_table(spark, base_dir, "runs").where("dt_out > 0").select(
+        "run_id", "dt_out", F.floor(F.col("t_end") / F.col("dt_out") + F.lit(1e-6)).alias("_last"))
+    served = (_snapshot_membership(load_states(spark, base_dir)).join(runs, "run_id")
+              .withColumn("_k", F.floor(F.col("t") / F.col("dt_out") + F.lit(1e-6)))
+              .where("_k between 0 and _last").groupBy("run_id", "_k")
+              .agg(F.max(F.col("_n_full") == F.col("n_expected")).alias("_complete")))
+    # Complete ones are numbered from 0; the first whose number isn't k follows a gap.
+    in_order = Window.partitionBy("run_id", "_complete").orderBy("_k")
+    place = F.when(F.col("_complete"), F.row_number().over(in_order) - 1)
+    counts = served.withColumn("_place", place).groupBy("run_id").agg(
+        F.count(F.when(F.col("_complete"), 1)).alias("_full"), F.count(F.lit(1)).alias("_served"),
+        F.min(F.when(F.col("_place") != F.col("_k"), F.col("_place"))).alias("_gap"))
+    full, served_times = (F.coalesce(c, F.lit(0)) for c in ("_full", "_served"))
+    due, gap = F.col("_last") + 1, F.coalesce("_gap", full)
+    return runs.join(counts, "run_id", "left").select(
+        "run_id", due.alias("n_due"), full.alias("n_complete"), (served_times - full).alias("n_incomplete"),
+        (due - served_times).alias("n_missing"), F.when(gap < due, gap * F.col("dt_out")).alias("t_first_gap"))
+
+
+def restart_input_files(spark: SparkSession, base_dir: str, target: str | None = None,
+                        replace: bool = False) -> DataFrame:
+    """Write the last complete snapshot of every run that stopped early as an
+    input file to start it again from, and return the files read back.
+
+    Each run gets one headed CSV under ``target`` (default: a new folder under
+    the checkpoint directory). ``t_left`` is the time the new run has to cover,
+    as its clock starts at 0.
+    """
+    runs = read_table(spark, base_dir, "runs").select("run_id", "dt", "t_end")
+    stopped = store_table(restart_resume_point(spark, base_dir).join(runs, "run_id")
+                          .where("t_end - t > dt / 2")
+                          .select("run_id", "t", (F.col("t_end") - F.col("t")).alias("t_left")), "stopped")
+    states = load_states(spark, base_dir)
+    bodies = states.join(stopped, ["run_id", "t"], "left_semi").join(_first_ids(states), ["run_id", "id"], "left_semi")
+    folder = output_folder(spark, target, "restart-inputs")
+    write_cluster_csv(bodies, folder, write_mode(replace), key="run_id")
+    return (read_cluster_csv(spark, folder, "run_id bigint").join(stopped, "run_id")
+            .select("run_id", "id", *STATE, "t", "t_left"))
+
+
 def late_arrivals_report(spark: SparkSession, base_dir: str, minutes: float = 10.0) -> DataFrame:
     """Per run: rows written more than ``minutes`` after their snapshot's first row."""
     raw = read_table(spark, base_dir, "snapshots").select(

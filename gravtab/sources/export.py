@@ -9,6 +9,8 @@ empty field, which no double prints as.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -44,3 +46,33 @@ def read_states_csv(spark: SparkSession, target: str) -> DataFrame:
     return (spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS)
             .option("basePath", target).csv(target)
             .select("run_id", "t", "id", *STATE))
+
+
+@dataclass(frozen=True)
+class RunOutputs:
+    """Where and how tables of run outputs are saved, one folder per run.
+
+    Set once and used for every save. ``format`` is parquet or csv; ``options``
+    are further options of Spark's writer.
+    """
+
+    target: str
+    format: str = "parquet"
+    compression: str = "gzip"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def _options(self) -> dict[str, str]:
+        return (CSV_OPTIONS if self.format == "csv" else {}) | self.options
+
+    def refuse_existing(self, spark: SparkSession) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.target)
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            raise FileExistsError(self.target)
+
+    def save(self, table: DataFrame, name: str) -> None:
+        (spread_by_run(table).write.mode("errorifexists").format(self.format).options(**self._options())
+         .option("compression", self.compression).partitionBy("run_id").save(f"{self.target}/{name}"))
+
+    def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        return (spark.read.schema(schema).format(self.format).options(**self._options())
+                .load(f"{self.target}/{name}").select(schema.names))

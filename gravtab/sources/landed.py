@@ -160,17 +160,18 @@ def convert_generator_text(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def write_cluster_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One headed CSV (id,x,y,z,vx,vy,vz,m) per file_path, rows by id.
+def write_cluster_csv(rows: DataFrame, path: str, mode: str = "errorifexists",
+                      key: str = "file_path") -> None:
+    """One headed CSV (id,x,y,z,vx,vy,vz,m) per value of ``key``, rows by id.
 
     The rows of a file are brought to one task, as a file is one cluster.
     """
-    (rows.select("file_path", "id", *STATE).repartition("file_path").sortWithinPartitions("file_path", "id")
+    (rows.select(key, "id", *STATE).repartition(key).sortWithinPartitions(key, "id")
      .write.mode(mode).option("partitionOverwriteMode", "static").options(**CSV_OPTIONS)
-     .partitionBy("file_path").csv(path))
+     .partitionBy(key).csv(path))
 
 
-def read_cluster_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_cluster_csv(spark: SparkSession, path: str, key: str = "file_path string") -> DataFrame:
     """The rows of ``write_cluster_csv`` read back."""
-    schema = "id int, " + ", ".join(f"{c} double" for c in STATE) + ", file_path string"
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select("file_path", "id", *STATE)
+    schema = "id int, " + ", ".join(f"{c} double" for c in STATE) + ", " + key
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select(key.split()[0], "id", *STATE)

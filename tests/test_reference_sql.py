@@ -29,6 +29,9 @@ KEYS = {
     "close_encounters": ("run_id", "t", "id", "id_other"),
     "nearest_neighbour": ("run_id", "t", "id"),
     "min_pair_distance": ("run_id", "t"),
+    "bound_pairs": ("run_id", "t", "id"),
+    "run_output_coverage": ("run_id",),
+    "restart_input_files": ("run_id", "id"),
     "force_balance_check": ("run_id", "t"),
     "escaper_detection": ("run_id", "t", "id"),
     "half_mass_radius": ("run_id", "t"),

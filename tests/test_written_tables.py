@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gravtab.plans import clusters, energy_log, landed, physics, stepping
-from gravtab.sources.export import read_states_csv, write_states_csv
+from gravtab.plans import clusters, energy_log, exports, landed, physics, snapshot_reports, stepping
+from gravtab.sources.export import RunOutputs, read_states_csv, write_states_csv
 from gravtab.sources.typed_files import load_table, save_table
 
 BODY = "x double, y double, z double, vx double, vy double, vz double, m double"
@@ -113,3 +113,20 @@ def test_energy_added_by_a_step(spark, scratch):
     (row,) = stepping.step_method_energy_error(spark, scratch).collect()
     assert (row.method, row.dt, row.n_snapshots) == ("eul1", 0.1, 1)
     assert row.mean_abs_de == row.max_abs_de == pytest.approx(1 / 0.99 - 0.01 - 1)
+
+
+def test_run_outputs_are_the_same_in_every_format(spark, small, scratch):
+    kinds = [RunOutputs(scratch + "/a"), RunOutputs(scratch + "/b", "csv"), RunOutputs(scratch + "/c", "csv", "none")]
+    listed = [rows(exports.archive_run_outputs(spark, small, kind)) for kind in kinds]
+    assert listed[0] and listed[0] == listed[1] == listed[2]
+    states = physics.ingest_snapshots(spark, small).drop("written_at")
+    for kind in kinds:
+        assert rows(kind.load(spark, "snapshot", states.schema)) == rows(states)
+    with pytest.raises(FileExistsError):
+        exports.archive_run_outputs(spark, small, kinds[0])
+
+
+def test_one_restart_file_per_stopped_run(spark, data_root, scratch):
+    bodies = snapshot_reports.restart_input_files(spark, data_root + "/sf0.001", target=scratch + "/t")
+    files = [f for _, _, names in os.walk(scratch + "/t") for f in names if f.endswith(".csv")]
+    assert len(files) == bodies.select("run_id").distinct().count() > 0
