@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gravtab.functions.columns import POSITION, STATE, VELOCITY, all_not_null
 from gravtab.operators.integrate import KEYS, METHODS, step, step_by_method as step_all
+from gravtab.operators.orbits import two_body_errors
 from gravtab.operators.series import next_times
 from gravtab.operators.snapshot_stats import total_energy
 from gravtab.session import cut_lineage, store_table
@@ -165,6 +166,11 @@ def multi_step_audit(spark: SparkSession, base_dir: str, most_steps: int | None
         F.max("k").alias("max_k"))
 
 
+def two_body_orbit_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True error of the recorded tracks of two-body runs, whose motion is known exactly."""
+    return two_body_errors(load_states(spark, base_dir), read_table(spark, base_dir, "runs"))
+
+
 def method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs from the same cluster and step size but different methods,
     compared at their common snapshot times."""
