@@ -10,6 +10,10 @@ The sort is a distributed merge sort that knows common prefixes: tasks
 exchange sorted, front-coded runs and merge them by loser trees. Neighbours
 with the same GRAM bytes form a group, in which every passage around the
 anchors is looked up among the others'.
+
+A common line has more anchors than a task can hold. What stands around such
+anchors is looked at once for all places with the same surroundings, and its
+passages are counted by their hashes, which spreads one group over all tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from gravtab.llm.corpus import byte_texts, read_documents, with_text_features
+from gravtab.llm.corpus import byte_texts, read_documents, text_slices, with_text_features
 from gravtab.llm.front_coding import common_prefix, decode_run, encode_run, merge_runs
 from gravtab.session import store_table
 
@@ -36,6 +40,13 @@ RUN_STRINGS = 100_000
 MERGED_STRINGS = 50_000
 # Passages of a group looked up at a time.
 COMPARED = 1_000_000
+# Anchors with the same GRAM bytes that still meet in one task, at 3 kB each.
+CROWDED = 20_000
+# Passages around crowded anchors are first looked up so many at a time, by the
+# bytes they share; this divides the BEFORE + 1 passages of an anchor.
+ABREAST = 13
+# Surroundings whose passages are hashed at a time.
+HASHED = 1000
 
 _FACTORS = np.random.default_rng(1).integers(0, 2 ** 63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS = np.cumprod(np.full(BEFORE + PASSAGE, _FACTORS[4]), dtype=np.uint64)
@@ -120,6 +131,19 @@ def _pair_span(a: tuple, b: tuple) -> tuple[int, int]:
     return before, after
 
 
+def _running_sums(strings: list[tuple[bytes, int, int]]) -> np.ndarray:
+    """Running sums over the bytes around the anchor of each (string, after,
+    before): equal passages at the same distance from the anchor have equal
+    differences."""
+    sums = np.zeros((len(strings), BEFORE + PASSAGE + 1), np.uint64)
+    for row, (string, after, before) in enumerate(strings):
+        sums[row, BEFORE + 1:BEFORE + 1 + after] = np.frombuffer(string, np.uint8, after)
+        sums[row, BEFORE + 1 - before:BEFORE + 1] = np.frombuffer(string, np.uint8, before, after)[::-1]
+    sums[:, 1:] += np.uint64(1)
+    sums[:, 1:] *= _POWERS
+    return np.cumsum(sums, axis=1, out=sums)
+
+
 def _group_spans(group: list[tuple]) -> Iterator[tuple]:
     """(hash, check, start, end) of repeated passages in a group of
     (string, hash, check, place, after, before)."""
@@ -129,15 +153,7 @@ def _group_spans(group: list[tuple]) -> Iterator[tuple]:
             for _, key, check, place, _, _ in group:
                 yield key, check, place - before, place + after
         return
-    # Running sums over the bytes around each anchor, in one array: equal
-    # passages at the same distance from the anchor have equal differences.
-    sums = np.zeros((len(group), BEFORE + PASSAGE + 1), np.uint64)
-    for row, (string, _, _, _, after, before) in enumerate(group):
-        sums[row, BEFORE + 1:BEFORE + 1 + after] = np.frombuffer(string, np.uint8, after)
-        sums[row, BEFORE + 1 - before:BEFORE + 1] = np.frombuffer(string, np.uint8, before, after)[::-1]
-    sums[:, 1:] += np.uint64(1)
-    sums[:, 1:] *= _POWERS
-    np.cumsum(sums, axis=1, out=sums)
+    sums = _running_sums([(string, after, before) for string, _, _, _, after, before in group])
     again = np.zeros((len(group), BEFORE + 1), bool)
     columns = max(1, COMPARED // len(group))
     for first in range(0, BEFORE + 1, columns):
@@ -174,6 +190,92 @@ def _merged_spans(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(spans, columns=[*KEY, "start", "end"])
 
 
+def _surroundings(batches: Iterator, crowded: frozenset[int]) -> Iterator[pa.RecordBatch]:
+    """Crowded anchors of each text, with a hash of what stands around them.
+
+    The bytes themselves come with the first such anchor of the task. From the
+    third on it is certain that they occur again, so only the place is given,
+    joined with the one before it if they overlap.
+    """
+    times: dict[int, int] = {}
+    seen = set()
+    for batch in (part for whole in batches for part in text_slices(whole, 0)):
+        rows: list[list] = []
+        for text, key, check in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist(),
+                                    batch.column(2).to_pylist()):
+            if (key, check) in seen:
+                continue
+            seen.add((key, check))
+            certain = None
+            places, hashes = anchors(text)
+            for place, gram in zip(places.tolist(), hashes.tolist()):
+                if gram not in crowded:
+                    continue
+                after = text[place:place + PASSAGE]
+                before = text[max(0, place - BEFORE):place][::-1]
+                around = int.from_bytes(hashlib.blake2b(bytes([len(before)]) + after + before, digest_size=8).digest(),
+                                        "big", signed=True)
+                number = times.get(around, 0)
+                times[around] = min(number + 1, 2)
+                start, end = place - len(before), place + len(after)
+                if number < 2:
+                    rows.append([key, check, start, end, place, around, None if number else after + before])
+                elif certain and start <= certain[3]:
+                    certain[3] = end
+                else:
+                    certain = [key, check, start, end, None, None, None]
+                    rows.append(certain)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 7,
+                                                            [pa.int64()] * 6 + [pa.binary()])],
+            names=[*KEY, "start", "end", "place", "around", "string"])
+
+
+def _passage_hashes(batches: Iterator, width: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of the bytes shared by each ``width`` neighbouring passages from
+    passage ``first`` up to ``last`` of the given surroundings."""
+    at = np.arange(0, BEFORE + 1, width)
+    for batch in (whole.slice(i, HASHED) for whole in batches for i in range(0, whole.num_rows, HASHED)):
+        around, times, before, after, first, last = (
+            batch.column(name).to_numpy() for name in ("around", "times", "before", "after", "first", "last"))
+        sums = _running_sums(list(zip(batch.column("string").to_pylist(), after.tolist(), before.tolist())))
+        hashes = (sums[:, at + PASSAGE] - sums[:, at + width - 1]).view(np.int64)
+        first, last = np.maximum(first, BEFORE - before), np.minimum(last, after - GRAM)
+        rows, columns = np.nonzero((at + width > first[:, None]) & (at <= last[:, None]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values) for values in (around[rows], times[rows], at[columns], hashes[rows, columns])],
+            names=["around", "times", "at", "passage"])
+
+
+def _crowded_spans(docs: DataFrame, crowded: frozenset[int]) -> DataFrame:
+    """Repeated passages around crowded anchors: key of the text, start, end.
+
+    All passages of an anchor overlap, so the first and the last repeated one
+    bound what goes.
+    """
+    places = store_table(_keyed(docs.select("text")).mapInArrow(
+        lambda batches: _surroundings(batches, crowded),
+        "_text_hash bigint, _text_check bigint, start bigint, end bigint, place bigint, around bigint, string binary"),
+        "crowded")
+    open_places = places.where("around is not null")
+    strings = store_table(open_places.groupBy("around").agg(
+        F.count(F.lit(1)).alias("times"), F.max("string").alias("string"),
+        F.max(F.col("place") - F.col("start")).alias("before"), F.max(F.col("end") - F.col("place")).alias("after")),
+        "surroundings")
+    found = strings.select("around", F.lit(0).cast("bigint").alias("first"), F.lit(BEFORE).cast("bigint").alias("last"))
+    for width in (ABREAST, 1):
+        passages = store_table(strings.join(found, "around").mapInArrow(
+            lambda batches, width=width: _passage_hashes(batches, width),
+            "around bigint, times bigint, at bigint, passage bigint"), "passages")
+        again = passages.groupBy("at", "passage").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+        found = (passages.join(again, ["at", "passage"]).groupBy("around")
+                 .agg(F.min("at").alias("first"), (F.max("at") + width - 1).alias("last")))
+    looked_up = open_places.join(found, "around").select(
+        *KEY, (F.col("place") + F.col("first") - BEFORE).alias("start"),
+        (F.col("place") + F.col("last") - BEFORE + PASSAGE).alias("end"))
+    return places.where("around is null").select(*KEY, "start", "end").unionAll(looked_up)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return docs.withColumn("_text_hash", F.xxhash64(text)).withColumn("_text_check", F.crc32(text))
@@ -189,21 +291,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = with_text_features(_keyed(docs.select("text")), KEY, StructType([
         StructField("grams", ArrayType(LongType()))]), grams)
     found = store_table(found.select(*KEY, F.posexplode("grams").alias("at", "gram")), "anchors")
-    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    listed = store_table(found.join(again, "gram").groupBy(*KEY)
+    again = store_table(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "grams")
+    many = again.where(F.col("n") > CROWDED).select("gram")
+    crowded = frozenset(many.toArrow().column("gram").to_pylist())
+    # Crowded anchors skip the join, where they would all meet in one task.
+    common = found.join(F.broadcast(many), "gram").select(*KEY, "at", F.lit(None).cast("bigint").alias("gram"))
+    others = (found.join(F.broadcast(many), "gram", "left_anti")
+              .join(again.where(F.col("n") <= CROWDED).select("gram"), "gram").select(*KEY, "at", "gram"))
+    listed = store_table(others.unionAll(common).groupBy(*KEY)
                          .agg(F.collect_set("gram").alias("grams"),
                               F.sum((F.col("at") == 0).cast("int")).alias("_copies")), "repeated")
     total = listed.agg(F.sum(F.size("grams"))).first()[0] or 0
     parts = int(total // MERGED_STRINGS) + 1
-    texts = _keyed(docs.select("text")).join(listed, KEY).select("text", *KEY, "grams")
+    texts = _keyed(docs.select("text")).join(listed.where(F.size("grams") > 0), KEY).select("text", *KEY, "grams")
 
     def runs(batches: Iterator) -> Iterator:
         for frame in _runs(batches, parts):
             yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
 
     spans = (texts.mapInArrow(runs, "part bigint, shared binary, sizes binary, rests binary, places binary")
-             .groupBy("part").applyInPandas(_merged_spans, "_text_hash bigint, _text_check bigint, start bigint, end bigint")
-             .groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+             .groupBy("part").applyInPandas(_merged_spans, "_text_hash bigint, _text_check bigint, start bigint, end bigint"))
+    if crowded:
+        spans = spans.unionAll(_crowded_spans(docs, crowded))
+    spans = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     return listed.select(*KEY, "_copies").join(spans, KEY, "left")
 
 

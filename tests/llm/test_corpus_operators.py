@@ -42,7 +42,9 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("crowded", [repeated_passages.CROWDED, 30, 1])
+def test_passages_match_brute_force(docs, rows, crowded, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     texts = [(r[1] or "").encode() for r in rows]
     seen = {}
     for text in texts:
