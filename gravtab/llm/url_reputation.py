@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravtab.llm.corpus import read_documents
 from gravtab.session import store_table
 from gravtab.sources.tables import read_table
 
@@ -30,6 +31,9 @@ DEVIATIONS = 1.645
 MARKUP = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&(lt|gt|nbsp|quot|#\d+);"
 MARKS = r"[#*$%&|!]"
 MOST_MARKS = 0.03
+# A page carries the text of a document if so many letters after its heading agree.
+HEADING = r"(?is)^.*?</h1\s*>"
+COMPARED_LETTERS = 200
 
 
 def url_host(url: str | Column) -> Column:
@@ -65,6 +69,28 @@ def readable(html: str | Column) -> Column:
     return F.when(size > 0, (marks <= MOST_MARKS * size).cast("int"))
 
 
+def text_start(text: str | Column) -> Column:
+    """A hash of the first letters of a text, NULL without letters."""
+    letters = F.substring(F.regexp_replace(text, r"\P{L}+", ""), 1, COMPARED_LETTERS)
+    return F.when(letters != "", F.xxhash64(letters))
+
+
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """host and good for every page: the quality label of the document whose
+    text it carries, or else whether its own text is readable.
+
+    Texts whose labels contradict each other count as unlabelled.
+    """
+    known = (docs.select("doc_id", text_start("text").alias("start")).where("start is not null")
+             .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+             .groupBy("start").agg(F.min("quality").alias("label"), F.max("quality").alias("_most"))
+             .where(F.col("label") == F.col("_most")).drop("_most"))
+    body = F.regexp_replace(F.regexp_replace("html", HEADING, ""), MARKUP + r"|&\w+;", " ")
+    return (pages.select(url_host("url").alias("host"), text_start(body).alias("start"), readable("html").alias("readable"))
+            .join(known, "start", "left")
+            .select("host", F.coalesce(F.col("label").cast("int"), "readable").alias("good")))
+
+
 def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """Per host: labelled pages, good ones, posterior mean and upper bound of
     the good share.
@@ -127,7 +153,7 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[st
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts on the urls of all pages; a page's own text is its label."""
+    """Verdicts on the urls of all pages, from the labels of their texts."""
     pages = read_table(spark, base_dir, "pages")
-    outcomes = pages.select(url_host("url").alias("host"), readable("html").alias("good"))
+    outcomes = page_outcomes(pages, read_documents(spark, base_dir), read_table(spark, base_dir, "labels"))
     return judge_urls(pages, host_reputation(outcomes))

@@ -140,6 +140,17 @@ def test_url_verdicts(spark):
     assert (got[4].host, got[5].path) == ("", "")
 
 
+def test_page_outcomes_follow_labels(spark):
+    # Made-up pages: two carry labelled texts, one a text without a label.
+    docs = spark.createDataFrame([(1, "Plain words.\nMore of them"), (2, "Other words")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id bigint, quality int")
+    pages = spark.createDataFrame([
+        ("http://a.org/", "<nav>Menu</nav><h1>Plain</h1><p>Plain words.<br>More&nbsp;of <b>them</b></p>"),
+        ("http://b.org/", "<h1>Other</h1>Other words"), ("http://c.org/", "<h1>New</h1># # # x")], "url string, html string")
+    got = url_reputation.page_outcomes(pages, docs, labels).collect()
+    assert {r.host: r.good for r in got} == {"a.org": 0, "b.org": 1, "c.org": 0}
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-50, 50, (300, 8))
