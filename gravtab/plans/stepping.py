@@ -10,6 +10,7 @@ from gravtab.operators.integrate import KEYS, METHODS, step, step_by_method as s
 from gravtab.operators.orbits import two_body_errors
 from gravtab.operators.series import next_times
 from gravtab.operators.snapshot_stats import total_energy
+from gravtab.operators.time_match import matched_states, track_errors
 from gravtab.session import cut_lineage, store_table
 from gravtab.sources.snapshots import load_states
 from gravtab.sources.tables import read_table
@@ -189,3 +190,17 @@ def method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("method_a").alias("method_a"), F.max("method_b").alias("method_b"),
         F.count_distinct("t").alias("n_times"), F.count(F.lit(1)).alias("n_matched"),
         F.sqrt(F.avg(pos2)).alias("rmse_pos"), F.sqrt(F.avg(vel2)).alias("rmse_vel"))
+
+
+def nearest_time_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All runs from the same cluster with the same G compared two by two,
+    whatever their method, step size and snapshot times."""
+    runs = read_table(spark, base_dir, "runs")
+    a, b = (runs.select("cluster_id", "g", *[F.col(c).alias(f"{name}_{side}")
+                                             for c, name in (("run_id", "run"), ("method", "method"), ("dt", "dt"))])
+            for side in ("a", "b"))
+    pairs = a.join(b, ["cluster_id", "g"]).where("run_a < run_b")
+    errors = track_errors(matched_states(pairs, store_table(load_states(spark, base_dir), "tracks")))
+    return pairs.join(errors, ["run_a", "run_b"]).select(
+        "run_a", "run_b", "method_a", "method_b", "dt_a", "dt_b", "n_times", "n_matched", "n_same",
+        "rmse_pos", "rmse_vel", "rmse_same")
