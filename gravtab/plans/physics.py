@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gravtab.operators import neighbours as nb
 from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
+from gravtab.operators.tree import ALLOWED_ERROR, tree_accelerations
 from gravtab.session import output_folder, store_table
 from gravtab.sources.snapshots import (load_states, path_time_mismatches, read_states, write_by_run,
                                        write_states)
@@ -109,6 +110,12 @@ def pair_acceleration(spark: SparkSession, base_dir: str) -> DataFrame:
     return accelerations(b.select("run_id", "t", "id", "x", "y", "z", "m", "g"), ("run_id", "t"))
 
 
+def tree_acceleration(spark: SparkSession, base_dir: str, error: float = ALLOWED_ERROR) -> DataFrame:
+    """Acceleration on every body, within ``error`` of the sum of the pulls' sizes."""
+    return tree_accelerations(stats.with_g(_states(spark, base_dir), read_table(spark, base_dir, "runs")),
+                              ("run_id", "t"), error)
+
+
 def pair_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unsigned acceleration term of every ordered pair in every snapshot."""
     return nb.pair_contributions(_pair_states(spark, base_dir))
