@@ -1,11 +1,10 @@
 """Mass-ordered statistics around the centre of mass of each snapshot.
 
-The exact forms order each snapshot's bodies by distance with a window
-partitioned by the snapshot key: one sort per snapshot, in parallel across
-snapshots. ``half_mass_radius_two_level`` avoids sorting a whole snapshot:
-it sums mass in fixed-width distance buckets (a hash aggregation), finds the
-bucket where the running mass crosses the target, and sorts only the bodies
-of that bucket.
+Bodies are taken by distance and their masses added up. A large snapshot is
+cut into shells, the finer the more bodies it has; each shell is sorted on its
+own and starts from the mass inside it, so no task sorts a whole snapshot.
+``half_mass_radius_two_level`` sorts nothing but the shell that holds the
+wanted radius.
 """
 
 from __future__ import annotations
@@ -16,18 +15,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravtab.functions.columns import POSITION, all_not_null, safe_div
+from gravtab.operators.ranking import running_totals
+from gravtab.session import store_table
 
 KEYS = ("run_id", "t")
 # Running masses are summed as exact decimals, so that the comparison with a
 # fraction of the total does not depend on summation order: with n equal
 # masses, the running mass after n/2 bodies is exactly half the total.
-# Masses are taken relative to the largest of their snapshot, so any unit fits.
-MASS_DECIMAL = "decimal(24,18)"
+# The decimal point is moved to the largest mass of the snapshot, which leaves
+# the digits as they are and fits any unit.
+MASS_DECIMAL = "decimal(33,24)"
+SUM_DECIMAL = "decimal(34,24)"
+# Bodies that one task sorts, about.
+SHELL_BODIES = 50_000
 
 
 def exact_mass():
-    share = F.when(F.col("m_largest") > 0, F.col("m") / F.col("m_largest")).otherwise(0.0)
-    return share.cast(MASS_DECIMAL)
+    """m in units of the power of ten above the largest mass."""
+    text = F.col("m").cast("string")
+    digits, power = F.substring_index(text, "E", 1), F.substring_index(text, "E", -1)
+    moved = F.when(text.contains("E"), power.cast("int")).otherwise(0) - F.col("m_power")
+    return F.concat(digits, F.lit("E"), moved.cast("string")).try_cast(MASS_DECIMAL)
 
 
 def reaches(running, top, q: float):
@@ -35,18 +43,21 @@ def reaches(running, top, q: float):
     tenths = int(round(q * 10))
     if abs(tenths - q * 10) > 1e-9:
         raise ValueError(f"fraction {q} is not a multiple of 0.1")
-    return running * F.lit(10).cast("decimal(2,0)") >= top * F.lit(tenths).cast("decimal(2,0)")
+    return (running.cast(SUM_DECIMAL) * F.lit(10).cast("decimal(2,0)")
+            >= top.cast(SUM_DECIMAL) * F.lit(tenths).cast("decimal(2,0)"))
 
 
 def with_centre_distance(states: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Usable bodies (no NULL among x, y, z, m) with cm_x.. of their snapshot
-    and d = distance to it (NULL when the centre is NULL)."""
+    """Usable bodies (no NULL among x, y, z, m) with cm_x.. of their snapshot,
+    d = distance to it (NULL when the centre is NULL), and m_total, m_power (a
+    power of ten above all masses) and n_bodies of the snapshot."""
     b = states.where(all_not_null(("x", "y", "z", "m")))
     m = F.col("m")
     centre = b.groupBy(*keys).agg(F.sum(m).alias("_m"),
-                                  F.max(F.abs(m)).alias("m_largest"),
+                                  F.max(F.abs(m)).alias("_largest"), F.count(F.lit(1)).alias("n_bodies"),
                                   *[F.sum(m * F.col(a)).alias("_s" + a) for a in POSITION])
-    centre = centre.select(*keys, F.col("_m").alias("m_total"), "m_largest",
+    power = F.when(F.col("_largest") > 0, F.floor(F.log10("_largest")) + 1).otherwise(0).cast("int")
+    centre = centre.select(*keys, F.col("_m").alias("m_total"), power.alias("m_power"), "n_bodies",
                            *[safe_div(F.col("_s" + a), F.col("_m")).alias("cm_" + a)
                              for a in POSITION])
     d = [F.col(a) - F.col("cm_" + a) for a in POSITION]
@@ -54,25 +65,34 @@ def with_centre_distance(states: DataFrame, keys: Sequence[str] = KEYS) -> DataF
             .withColumn("d", F.sqrt(d[0] * d[0] + d[1] * d[1] + d[2] * d[2])))
 
 
-def _running_mass(bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    order = Window.partitionBy(*keys).orderBy("d", "id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (bodies.withColumn("rank", F.row_number().over(order))
-            .withColumn("running", F.sum(exact_mass()).over(running))
-            .withColumn("m_enclosed", F.sum("m").over(running)))
+def shell(shell_bodies: int = SHELL_BODIES):
+    """Number of the shell at distance d; rises with d.
+
+    Each doubling of the distance is cut into one shell for every
+    ``shell_bodies`` bodies of the snapshot. Small snapshots are one shell.
+    Bodies at exactly the same distance stay together.
+    """
+    per_doubling = F.floor(F.col("n_bodies") / shell_bodies)
+    return F.floor(F.log2(F.greatest(F.col("d"), F.lit(1e-300))) * per_doubling)
+
+
+def _running_mass(bodies: DataFrame, keys: Sequence[str], shell_bodies: int = SHELL_BODIES) -> DataFrame:
+    return running_totals(bodies.withColumn("shell", shell(shell_bodies)), keys, "shell", ("d", "id"),
+                          {"rank": F.lit(1), "running": exact_mass(), "m_enclosed": F.col("m")})
 
 
-def mass_radii(states: DataFrame, fractions: dict[str, float],
-               keys: Sequence[str] = KEYS) -> DataFrame:
+def mass_radii(states: DataFrame, fractions: dict[str, float], keys: Sequence[str] = KEYS,
+               shell_bodies: int = SHELL_BODIES) -> DataFrame:
     """Per snapshot, for each named fraction q: the smallest d at which the
     running mass (bodies by distance) reaches q times the largest running
     mass. NULL when the centre is NULL. Also m_total."""
     b = with_centre_distance(states, keys)
-    r = _running_mass(b, keys)
-    r = r.withColumn("_top", F.max("running").over(Window.partitionBy(*keys)))
+    # Read twice: for the largest running mass and for the bodies that reach a share of it.
+    r = store_table(_running_mass(b, keys, shell_bodies).select(*keys, "d", "running", "m_total"), "running-mass")
+    top = r.groupBy(*keys).agg(F.max("running").alias("_top"))
     aggs = [F.min(F.when(F.col("d").isNotNull() & reaches(F.col("running"), F.col("_top"), q),
                          F.col("d"))).alias(name) for name, q in fractions.items()]
-    return r.groupBy(*keys).agg(*aggs, F.max("m_total").alias("m_total"))
+    return r.join(top, list(keys)).groupBy(*keys).agg(*aggs, F.max("m_total").alias("m_total"))
 
 
 def half_mass_radius(states: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -84,10 +104,10 @@ def lagrangian_radii(states: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
         *keys, "r_10", "r_50", "r_90")
 
 
-def mass_profile(states: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def mass_profile(states: DataFrame, keys: Sequence[str] = KEYS, shell_bodies: int = SHELL_BODIES) -> DataFrame:
     """Per body: distance to the centre, rank by (d, id) and enclosed mass."""
     b = with_centre_distance(states, keys).where(F.col("cm_x").isNotNull())
-    r = _running_mass(b, keys)
+    r = _running_mass(b, keys, shell_bodies)
     return r.select(*keys, "id", "d", F.col("rank").cast("bigint"),
                     "m_enclosed")
 

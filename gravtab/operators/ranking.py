@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravtab.session import store_table
@@ -119,3 +119,27 @@ def row_positions(df: DataFrame, group: Sequence[str], order: str, name: str = "
     return (b.join(sizes, on=[*group, "_blk"])
             .withColumn(name, F.col("_off") + F.col("_in"))
             .drop("_blk", "_in", "_off"))
+
+
+def running_totals(df: DataFrame, group: Sequence[str], part: str, order: Sequence[str],
+                   totals: dict[str, Column]) -> DataFrame:
+    """Add running sums, each row included, of the expressions ``totals`` in
+    the order of the columns ``order`` within ``group``.
+
+    ``part`` cuts a group into consecutive stretches of the order: it must not
+    fall where the order rises. A task sorts one part at a time. Sums per part,
+    one row each, are carried on as offsets of the parts behind. ``df`` is read
+    twice and must return the same rows each time.
+    """
+    group = list(group)
+    inside = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = df.groupBy(*group, part).agg(*[F.sum(c).alias("_" + name) for name, c in totals.items()])
+    # The first part needs no offset, so groups of one part never meet the join.
+    offsets = (parts.select(*group, part, F.row_number().over(Window.partitionBy(*group).orderBy(part)).alias("_at"),
+                            *[F.sum("_" + name).over(earlier).alias("_" + name) for name in totals])
+               .where("_at > 1").drop("_at"))
+    return (df.select("*", *[F.sum(c).over(inside).alias(name) for name, c in totals.items()])
+            .join(offsets, [*group, part], "left")
+            .withColumns({name: F.col(name) + F.coalesce(F.col("_" + name), F.lit(0)) for name in totals})
+            .drop(*["_" + name for name in totals]))
