@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravtab.functions.columns import all_not_null
+from gravtab.operators import near_bodies
 from gravtab.operators import neighbours as nb
 from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
@@ -104,7 +106,6 @@ def state_vector_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_acceleration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acceleration on every body from all other bodies of its snapshot."""
-    from gravtab.functions.columns import all_not_null
     from gravtab.operators.pairs import accelerations
     b = _pair_states_g(spark, base_dir).where(all_not_null(("x", "y", "z", "m")))
     return accelerations(b.select("run_id", "t", "id", "x", "y", "z", "m", "g"), ("run_id", "t"))
@@ -138,12 +139,18 @@ def close_encounters(spark: SparkSession, base_dir: str, radius: float = 0.01) -
 
 def nearest_neighbour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest other body of every body of every snapshot."""
-    return nb.nearest_neighbour(_pair_states(spark, base_dir))
+    return nb.nearest_neighbour(_states(spark, base_dir))
 
 
 def min_pair_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closest pair of every snapshot."""
-    return nb.min_pair_distance(_pair_states(spark, base_dir))
+    return nb.min_pair_distance(_states(spark, base_dir))
+
+
+def neighbour_density(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
+    """Local mass density around every body, from its k nearest neighbours."""
+    return near_bodies.neighbour_density(_states(spark, base_dir).where(all_not_null(("x", "y", "z", "m"))),
+                                         ("run_id", "t"), k)
 
 
 def force_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
