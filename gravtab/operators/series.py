@@ -87,6 +87,49 @@ def path_length(states: DataFrame, group: Sequence[str], order: str) -> DataFram
         F.max(order).alias("t_last"), F.coalesce(F.sum("_step"), F.lit(0.0)).alias("path"))
 
 
+def windowed_means(states: DataFrame, values: Sequence[str], weights: Sequence[float],
+                   group: str = "run_id", time: str = "t", key: str = "id") -> DataFrame:
+    """group, time, t_last, key and the weighted means of ``values`` over every
+    ``len(weights)`` consecutive times of a group.
+
+    The snapshots of a window are put on top of each other and added up in one
+    aggregation, however many they are. A key that lacks one of the times has
+    no row; a mean is NULL if one of its values is. States without a time
+    are left out.
+    """
+    size, states = len(weights), states.where(F.col(time).isNotNull())
+    order = Window.partitionBy(group).orderBy(time)
+    times = (states.select(group, time).distinct()
+             .select(group, F.col(time).alias("_first"), F.lead(time, size - 1).over(order).alias("t_last"),
+                     F.array(*[F.lead(time, i).over(order) for i in range(size)]).alias("_times"))
+             .where("t_last is not null")
+             .select(group, "_first", "t_last", F.posexplode("_times").alias("_at", time)))
+    weight = F.array(*[F.lit(float(w)) for w in weights])[F.col("_at")]
+    means = [F.when(F.count(c) == size, F.sum(weight * F.col(c)) / float(sum(weights))).alias(c) for c in values]
+    return (states.select(group, time, key, *values).join(times, [group, time])
+            .groupBy(group, "_first", "t_last", key).agg(F.count(F.lit(1)).alias("_n"), *means)
+            .where(F.col("_n") == size)
+            .select(group, F.col("_first").alias(time), "t_last", key, *values))
+
+
+def slice_extremes(series: DataFrame, group: str, time: str, value: str, slices: int) -> DataFrame:
+    """group, slice, time, value: of every slice of a group's time span the
+    first and last entry and those with the smallest and largest value.
+
+    ``slices`` equal slices run from time 0 to the group's largest time. Of equal
+    values the earliest counts. Times must be unique in a group.
+    """
+    most = series.groupBy(group).agg(F.max(time).alias("_most"))
+    at = F.coalesce(F.floor(F.try_divide(slices * F.col(time), F.col("_most"))), F.lit(0))
+    placed = series.join(most, group).withColumn("slice", F.least(at, F.lit(slices - 1)).cast("int"))
+    by_time, entry = F.struct(time, value), F.struct(F.col(time), F.col(value))
+    by_value = F.struct(F.col(value).alias("v"), F.col(time).alias("o"), entry.alias("e"))
+    by_latest = F.struct(F.col(value).alias("v"), (-F.col(time)).alias("o"), entry.alias("e"))
+    kept = placed.groupBy(group, "slice").agg(F.array_distinct(F.array(
+        F.min(by_time), F.max(by_time), F.min(by_value)["e"], F.max(by_latest)["e"])).alias("_kept"))
+    return kept.select(group, "slice", F.inline("_kept"))
+
+
 def next_times(states: DataFrame) -> DataFrame:
     """(run_id, t, t2): each snapshot time with the run's next larger one."""
     times = states.select("run_id", "t").where(F.col("t").isNotNull()).distinct()

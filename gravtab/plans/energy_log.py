@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gravtab.functions.text import number_after
-from gravtab.operators.series import relative_drift
+from gravtab.operators.series import relative_drift, slice_extremes
 from gravtab.plans.physics import total_energy
 from gravtab.session import output_folder
 from gravtab.sources.snapshots import latest_non_null, write_by_run
@@ -53,6 +53,11 @@ def drift_curves(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("run_id", "label", "t", F.abs("de").alias("abs_de")))
 
 
+def bounded_drift_curve(spark: SparkSession, base_dir: str, slices: int = 10) -> DataFrame:
+    """The drift curves thinned to at most four entries per slice of time, peaks kept."""
+    return slice_extremes(drift_curves(spark, base_dir), "run_id", "t", "abs_de", slices)
+
+
 def conservation_summary(drift: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: entries, last time, drift at the last time, worst |drift|."""
     per_run = drift.groupBy("run_id").agg(

@@ -12,8 +12,7 @@ from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
 from gravtab.operators.tree import ALLOWED_ERROR, tree_accelerations
 from gravtab.session import output_folder, store_table
-from gravtab.sources.snapshots import (load_states, path_time_mismatches, read_states, write_by_run,
-                                       write_states)
+from gravtab.sources.snapshots import load_states, read_states, write_states, write_time_mismatches
 from gravtab.sources.tables import read_table
 
 
@@ -49,7 +48,7 @@ def ingest_snapshots(spark: SparkSession, base_dir: str, target: str | None = No
     replaces the runs it reads and leaves others as they are.
     """
     folder = output_folder(spark, target, "snapshot-table")
-    write_by_run(path_time_mismatches(read_table(spark, base_dir, "snapshots")), f"{folder}/time_mismatches")
+    write_time_mismatches(read_table(spark, base_dir, "snapshots"), f"{folder}/time_mismatches")
     write_states(load_states(spark, base_dir), f"{folder}/states")
     return read_states(spark, f"{folder}/states")
 

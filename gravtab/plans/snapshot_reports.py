@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gravtab.functions.columns import POSITION, STATE, all_not_null
 from gravtab.operators import compare
 from gravtab.operators.ranking import global_positions
-from gravtab.operators.series import cadence_keep, next_times, path_length, sequence_number
+from gravtab.operators.series import cadence_keep, next_times, path_length, sequence_number, windowed_means
 from gravtab.operators.snapshot_stats import centre_of_mass
 from gravtab.session import output_folder, store_table, write_mode
 from gravtab.sources.landed import read_cluster_csv, write_cluster_csv
@@ -261,3 +263,8 @@ def state_ratio_first_last(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last recorded state divided by the first, per run and body."""
     first, last = _first_last(spark, base_dir)
     return compare.ratio(last, first, ["run_id", "id"], STATE)
+
+
+def averaged_states(spark: SparkSession, base_dir: str, weights: Sequence[float] = (1, 2, 2, 1)) -> DataFrame:
+    """Recorded tracks smoothed: weighted means over consecutive snapshots."""
+    return windowed_means(load_states(spark, base_dir), STATE, weights)

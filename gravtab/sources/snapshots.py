@@ -68,15 +68,30 @@ def path_time_mismatches(snapshots: DataFrame) -> DataFrame:
             .where(F.col("t_path").isNull() | (F.col("t_path") != F.col("t"))))
 
 
-def spread_by_run(df: DataFrame) -> DataFrame:
-    """Rows brought together by run, a large run split over several tasks by t."""
-    return df.repartition("run_id", F.pmod(F.xxhash64("t"), F.lit(FILES_PER_RUN)))
+def write_time_mismatches(snapshots: DataFrame, path: str) -> None:
+    """Write the mismatches of all runs in ``snapshots`` by run_id.
+
+    Every run gets a row without a file besides, so that a run whose times
+    were put right replaces what an earlier report said of it.
+    """
+    read = snapshots.select("run_id").distinct()
+    write_by_run(path_time_mismatches(snapshots).unionByName(read, allowMissingColumns=True), path)
+
+
+def read_time_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a report by ``write_time_mismatches``."""
+    return spark.read.parquet(path).where(F.col("source_file").isNotNull())
+
+
+def spread_by_run(df: DataFrame, time: str = "t") -> DataFrame:
+    """Rows brought together by run, a large run split over several tasks by time."""
+    return df.repartition("run_id", F.pmod(F.xxhash64(time), F.lit(FILES_PER_RUN)))
 
 
-def write_by_run(df: DataFrame, path: str) -> None:
+def write_by_run(df: DataFrame, path: str, time: str = "t") -> None:
     """Write a table partitioned by run_id, replacing exactly the runs in ``df``:
     a rerun after a stop leaves no repeated and no lost rows."""
-    (spread_by_run(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by_run(df, time).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
 

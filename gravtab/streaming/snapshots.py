@@ -8,7 +8,8 @@ slice of model time. Each micro-batch (``foreachBatch``)
 1. appends its raw rows to a landing log;
 2. folds the logged rows of the buckets it touched into clean states
    (``clean_states``) and replaces those buckets by dynamic partition overwrite;
-3. optionally recomputes the energies of exactly the snapshots it has rows of.
+3. optionally recomputes the energies of the snapshots it has rows of, and of
+   those in the same buckets that have none.
 
 The touched bucket numbers, of which there are few, are filters on the scans,
 so a late row costs one bucket and not the whole log. A batch that is run again
@@ -93,12 +94,16 @@ def merge_batch(batch: DataFrame, tables: SnapshotTables, runs: DataFrame | None
         _overwrite_buckets(states, tables.states)
         if runs is not None:
             changed = keyed.select(F.col("run_id").alias("_run_id"), snapshot_time().alias("_t")).distinct()
-            fresh = _of_snapshots(bucket_rows(spark, tables.states, states.schema, touched), changed, "left_semi")
-            energy = stats.total_energy(stats.with_g(fresh.drop("bucket"), runs))
-            energy = energy.withColumn("bucket", tables.bucket(F.col("t")))
             # The table must exist to be read.
-            energy.limit(0).write.mode("append").partitionBy("bucket").parquet(tables.energy)
+            (spark.createDataFrame([], ENERGY_SCHEMA).write.mode("append").partitionBy("bucket")
+             .parquet(tables.energy))
             others = _of_snapshots(bucket_rows(spark, tables.energy, ENERGY_SCHEMA, touched), changed, "left_anti")
+            # Besides the changed snapshots these are the ones whose bucket was lost
+            # when an earlier run stopped while replacing it.
+            missing = _of_snapshots(bucket_rows(spark, tables.states, states.schema, touched),
+                                    others.select(F.col("run_id").alias("_run_id"), F.col("t").alias("_t")), "left_anti")
+            energy = stats.total_energy(stats.with_g(missing.drop("bucket"), runs))
+            energy = energy.withColumn("bucket", tables.bucket(F.col("t")))
             _overwrite_buckets(energy.unionByName(others), tables.energy)
     finally:
         keyed.unpersist()

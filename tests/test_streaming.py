@@ -106,3 +106,16 @@ def test_landed_batch_applied_twice_loads_once(spark, scratch):
     reasons = [(r.line_no, r.reason) for r in tables.read_quarantine(spark).collect()]
     assert reasons == [(3, "field_count")]
     assert tables.read_bodies(spark).where(F.col("m") != 0.5).count() == 0
+
+
+def test_lost_energies_come_back_with_the_next_batch(spark, scratch):
+    """A run that stopped while replacing a bucket leaves it without energies."""
+    runs = spark.createDataFrame([(1, 1.0, "eul1", 0.1)], RUNS_SCHEMA)
+    tables = snapshots.SnapshotTables(os.path.join(scratch, "t"), buckets=1)
+    rows = [body(1, t, i, float(i), 1) for t in (0.0, 0.5, 1.5) for i in (1, 2)]
+    snapshots.merge_batch(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), tables, runs)
+    stopped = snapshots.SnapshotTables(os.path.join(scratch, "t"), buckets=1)
+    stopped.energy = os.path.join(scratch, "without-the-bucket")
+    late = spark.createDataFrame([body(1, 0.5, 2, 3.0, 9)], SNAPSHOT_SCHEMA)
+    snapshots.merge_batch(late, stopped, runs)
+    assert sorted(r.t for r in stopped.read_energy(spark).collect()) == [0.0, 0.5, 1.5]

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gravtab.plans import clusters, energy_log, exports, landed, physics, snapshot_reports, stepping
 from gravtab.sources.export import RunOutputs, read_states_csv, write_states_csv
+from gravtab.sources.snapshots import read_time_mismatches, write_time_mismatches
 from gravtab.sources.typed_files import load_table, save_table
 
 BODY = "x double, y double, z double, vx double, vy double, vz double, m double"
@@ -130,3 +131,13 @@ def test_one_restart_file_per_stopped_run(spark, data_root, scratch):
     bodies = snapshot_reports.restart_input_files(spark, data_root + "/sf0.001", target=scratch + "/t")
     files = [f for _, _, names in os.walk(scratch + "/t") for f in names if f.endswith(".csv")]
     assert len(files) == bodies.select("run_id").distinct().count() > 0
+
+
+def test_mended_run_leaves_the_mismatch_report(spark, scratch):
+    columns = "run_id bigint, t double, id int, source_file string"
+    path = f"{scratch}/report"
+    for time, listed in ((0.7, {1, 2}), (0.5, {2})):
+        rows = spark.createDataFrame([(1, time, 1, "results/a/t0.5/part-0.csv"), (2, 9.0, 1, "results/b/t1.0/part-0.csv"),
+                                      (3, 2.0, 1, "results/c/t2.0/part-0.csv")], columns)
+        write_time_mismatches(rows, path)
+        assert {r.run_id for r in read_time_mismatches(spark, path).collect()} == listed
