@@ -85,15 +85,17 @@ def document_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
             texts = [text.split() for text in byte_texts(batch.column(1))]
             if len(known) > REMEMBERED_WORDS:
-                known = {}
+                known.clear()
             new = {word for text in texts for word in text} - known.keys()
             found = count_tokens((WORD_START + word.decode() for word in new), scores)
-            now = known | {word: found[WORD_START + word.decode()] for word in new}
+            known.update((word, found[WORD_START + word.decode()]) for word in new)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(text) for text in texts], pa.int64()),
-                 pa.array([sum(map(now.__getitem__, text)) for text in texts], pa.int64())],
+                 pa.array([sum(map(known.__getitem__, text)) for text in texts], pa.int64())],
                 names=["doc_id", "n_words", "n_tokens"])
-            known = {word: n for word, n in now.items() if len(word) <= REMEMBERED_BYTES}
+            for word in new:
+                if len(word) > REMEMBERED_BYTES:
+                    del known[word]
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(count, schema)
 
