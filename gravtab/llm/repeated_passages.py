@@ -26,7 +26,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from zstandard import compress, decompress
 
 from gravtab.llm.corpus import byte_texts, read_documents, text_slices, with_text_features
 from gravtab.llm.front_coding import common_prefix, decode_run, encode_run, merge_runs
@@ -100,19 +101,21 @@ def _runs(batches: Iterator, parts: int) -> Iterator[pd.DataFrame]:
                 last += 1
             part = strings[first:last]
             shared, sizes, rests = encode_run([s[1] for s in part])
-            numbers = np.array([s[2:] for s in part], np.int64)
+            # Column by column: most strings have the same lengths.
+            numbers = np.array([s[2:] for s in part], np.int64).T
             yield pd.DataFrame({"part": [part[0][0]], "shared": [shared], "sizes": [sizes],
-                                "rests": [rests], "places": [numbers.tobytes()]})
+                                "rests": [compress(rests)], "places": [compress(numbers.tobytes())]})
             first = last
         strings.clear()
 
     for batch in batches:
         columns = batch.to_pydict()
-        for text, key, check, grams in zip(byte_texts(batch.column(0)), columns["_text_hash"],
-                                           columns["_text_check"], columns["grams"]):
+        for packed, key, check, grams in zip(columns["_packed"], columns["_text_hash"],
+                                             columns["_text_check"], columns["grams"]):
             if (key, check) in seen:
                 continue
             seen.add((key, check))
+            text = decompress(packed)
             places, hashes = anchors(text)
             again = np.isin(hashes, np.array(grams, np.int64))
             for place, gram in zip(places[again].tolist(), hashes[again].tolist()):
@@ -175,8 +178,9 @@ def _group_spans(group: list[tuple]) -> Iterator[tuple]:
 
 def _merged_spans(runs: pd.DataFrame) -> pd.DataFrame:
     """Repeated passages among the runs of one merging task."""
-    places = [np.frombuffer(p, np.int64).reshape(-1, 5).tolist() for p in runs["places"]]
-    strings = [list(decode_run(*run)) for run in zip(runs["shared"], runs["sizes"], runs["rests"])]
+    places = [np.frombuffer(decompress(p), np.int64).reshape(5, -1).T.tolist() for p in runs["places"]]
+    strings = [list(decode_run(shared, sizes, decompress(rests)))
+               for shared, sizes, rests in zip(runs["shared"], runs["sizes"], runs["rests"])]
     at, group, spans = [0] * len(places), [], []
     for shared, run in merge_runs(map(iter, strings)):
         if shared < GRAM and group:
@@ -281,6 +285,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text_hash", F.xxhash64(text)).withColumn("_text_check", F.crc32(text))
 
 
+def _packed(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep``, the key of the text and the text compressed, for
+    joins that move whole texts."""
+    return with_text_features(_keyed(docs.select(*dict.fromkeys([*keep, "text"]))), [*keep, *KEY],
+                              StructType([StructField("_packed", BinaryType())]),
+                              lambda texts: [[compress(text) for text in texts]])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Repeated passages of each distinct text: its key, _copies (2 or
     more if the whole text occurs again) and _spans, an array of (start, end)
@@ -303,7 +315,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                               F.sum((F.col("at") == 0).cast("int")).alias("_copies")), "repeated")
     total = listed.agg(F.sum(F.size("grams"))).first()[0] or 0
     parts = int(total // MERGED_STRINGS) + 1
-    texts = _keyed(docs.select("text")).join(listed.where(F.size("grams") > 0), KEY).select("text", *KEY, "grams")
+    texts = _packed(docs, []).join(listed.where(F.size("grams") > 0), KEY).select("_packed", *KEY, "grams")
 
     def runs(batches: Iterator) -> Iterator:
         for frame in _runs(batches, parts):
@@ -335,13 +347,13 @@ def _kept_parts(text: bytes, spans: list[dict] | None, copies: int | None) -> tu
 def _cut(docs: DataFrame, keep: list[str], fields: StructType, describe) -> DataFrame:
     """The columns ``keep`` and those that ``describe`` makes of (text, parts
     left, removed runs)."""
-    marked = (_keyed(docs.select(*dict.fromkeys([*keep, "text"]))).join(repeated_spans(docs), KEY, "left")
-              .select(*keep, F.col("text").alias("_text"), "_copies", "_spans"))
+    marked = (_packed(docs, keep).join(repeated_spans(docs), KEY, "left")
+              .select(*keep, "_packed", "_copies", "_spans"))
     schema = StructType(marked.schema.fields[:len(keep)] + fields.fields)
 
     def run(batches: Iterator) -> Iterator:
         for batch in batches:
-            texts = byte_texts(batch.column(len(keep)))
+            texts = map(decompress, batch.column(len(keep)).to_pylist())
             rows = [describe(text, *_kept_parts(text, spans, copies)) for text, copies, spans in zip(
                 texts, batch.column(len(keep) + 1).to_pylist(), batch.column(len(keep) + 2).to_pylist())]
             new = [pa.array(values) for values in zip(*rows)] if rows else [pa.array([])] * len(fields)
@@ -373,9 +385,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     left of their text.
     """
     fields = StructType([StructField("_left", StringType())])
-    left = _cut(docs, docs.columns, fields,
+    others = [c for c in docs.columns if c != "text"]
+    left = _cut(docs.withColumn("_has_text", F.col("text").isNotNull()), [*others, "_has_text"], fields,
                 lambda text, parts, runs: (b"".join(parts).decode(errors="ignore"),))
-    text = F.when(F.col("text").isNotNull(), F.col("_left")).alias("text")
+    text = F.when(F.col("_has_text"), F.col("_left")).alias("text")
     return left.select(*[text if c == "text" else c for c in docs.columns])
 
 
