@@ -240,15 +240,15 @@ def _passage_hashes(batches: Iterator, width: int) -> Iterator[pa.RecordBatch]:
     passage ``first`` up to ``last`` of the given surroundings."""
     at = np.arange(0, BEFORE + 1, width)
     for batch in (whole.slice(i, HASHED) for whole in batches for i in range(0, whole.num_rows, HASHED)):
-        around, times, before, after, first, last = (
-            batch.column(name).to_numpy() for name in ("around", "times", "before", "after", "first", "last"))
+        number, times, before, after, first, last = (
+            batch.column(name).to_numpy() for name in ("number", "times", "before", "after", "first", "last"))
         sums = _running_sums(list(zip(batch.column("string").to_pylist(), after.tolist(), before.tolist())))
         hashes = (sums[:, at + PASSAGE] - sums[:, at + width - 1]).view(np.int64)
         first, last = np.maximum(first, BEFORE - before), np.minimum(last, after - GRAM)
         rows, columns = np.nonzero((at + width > first[:, None]) & (at <= last[:, None]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values) for values in (around[rows], times[rows], at[columns], hashes[rows, columns])],
-            names=["around", "times", "at", "passage"])
+            [pa.array(values) for values in (number[rows], times[rows], at[columns], hashes[rows, columns])],
+            names=["number", "times", "at", "passage"])
 
 
 def _crowded_spans(docs: DataFrame, crowded: frozenset[int]) -> DataFrame:
@@ -264,17 +264,19 @@ def _crowded_spans(docs: DataFrame, crowded: frozenset[int]) -> DataFrame:
     open_places = places.where("around is not null")
     strings = store_table(open_places.groupBy("around").agg(
         F.count(F.lit(1)).alias("times"), F.max("string").alias("string"),
-        F.max(F.col("place") - F.col("start")).alias("before"), F.max(F.col("end") - F.col("place")).alias("after")),
-        "surroundings")
-    found = strings.select("around", F.lit(0).cast("bigint").alias("first"), F.lit(BEFORE).cast("bigint").alias("last"))
+        F.max(F.col("place") - F.col("start")).alias("before"), F.max(F.col("end") - F.col("place")).alias("after"))
+        # Numbers take less room in the joins below than hashes.
+        .withColumn("number", F.monotonically_increasing_id()), "surroundings")
+    asked = strings.withColumns({"first": F.lit(0).cast("bigint"), "last": F.lit(BEFORE).cast("bigint")})
     for width in (ABREAST, 1):
-        passages = store_table(strings.join(found, "around").mapInArrow(
+        passages = store_table(asked.mapInArrow(
             lambda batches, width=width: _passage_hashes(batches, width),
-            "around bigint, times bigint, at bigint, passage bigint"), "passages")
+            "number bigint, times bigint, at bigint, passage bigint"), "passages")
         again = passages.groupBy("at", "passage").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
-        found = (passages.join(again, ["at", "passage"]).groupBy("around")
+        found = (passages.join(again, ["at", "passage"]).groupBy("number")
                  .agg(F.min("at").alias("first"), (F.max("at") + width - 1).alias("last")))
-    looked_up = open_places.join(found, "around").select(
+        asked = strings.join(found, "number")
+    looked_up = open_places.join(asked.select("around", "first", "last"), "around").select(
         *KEY, (F.col("place") + F.col("first") - BEFORE).alias("start"),
         (F.col("place") + F.col("last") - BEFORE + PASSAGE).alias("end"))
     return places.where("around is null").select(*KEY, "start", "end").unionAll(looked_up)
