@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 from zstandard import compress, decompress
@@ -109,10 +109,9 @@ def _runs(batches: Iterator, parts: int) -> Iterator[pd.DataFrame]:
         strings.clear()
 
     for batch in batches:
-        columns = batch.to_pydict()
-        for packed, key, check, grams in zip(columns["_packed"], columns["_text_hash"],
-                                             columns["_text_check"], columns["grams"]):
-            if (key, check) in seen:
+        for packed, key, check, grams in zip(*(
+                batch.column(name).to_pylist() for name in ("_packed", *KEY, "grams"))):
+            if not grams or (key, check) in seen:
                 continue
             seen.add((key, check))
             text = decompress(packed)
@@ -287,18 +286,22 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text_hash", F.xxhash64(text)).withColumn("_text_check", F.crc32(text))
 
 
-def _packed(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, the key of the text and the text compressed, for
-    joins that move whole texts."""
-    return with_text_features(_keyed(docs.select(*dict.fromkeys([*keep, "text"]))), [*keep, *KEY],
+def _packed(docs: DataFrame, row: Column) -> DataFrame:
+    """``row`` (a struct of what is kept), the key of the text and the text
+    compressed, for joins that move whole texts."""
+    return with_text_features(_keyed(docs.select(row.alias("_row"), "text")), ["_row", *KEY],
                               StructType([StructField("_packed", BinaryType())]),
                               lambda texts: [[compress(text) for text in texts]])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, packed: DataFrame) -> DataFrame:
     """Repeated passages of each distinct text: its key, _copies (2 or
     more if the whole text occurs again) and _spans, an array of (start, end)
-    byte places that may overlap."""
+    byte places that may overlap.
+
+    ``packed`` holds the compressed texts of ``docs``. A left join here and
+    another where the spans are used let Spark move the texts once for both.
+    """
     def grams(texts: list[bytes]) -> list:
         return [[anchors(text)[1] for text in texts]]
 
@@ -317,7 +320,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                               F.sum((F.col("at") == 0).cast("int")).alias("_copies")), "repeated")
     total = listed.agg(F.sum(F.size("grams"))).first()[0] or 0
     parts = int(total // MERGED_STRINGS) + 1
-    texts = _packed(docs, []).join(listed.where(F.size("grams") > 0), KEY).select("_packed", *KEY, "grams")
+    texts = packed.join(listed.where(F.size("grams") > 0).select(*KEY, "grams"), KEY, "left")
 
     def runs(batches: Iterator) -> Iterator:
         for frame in _runs(batches, parts):
@@ -346,20 +349,20 @@ def _kept_parts(text: bytes, spans: list[dict] | None, copies: int | None) -> tu
     return [*parts, text[at:]], runs
 
 
-def _cut(docs: DataFrame, keep: list[str], fields: StructType, describe) -> DataFrame:
-    """The columns ``keep`` and those that ``describe`` makes of (text, parts
-    left, removed runs)."""
-    marked = (_packed(docs, keep).join(repeated_spans(docs), KEY, "left")
-              .select(*keep, "_packed", "_copies", "_spans"))
-    schema = StructType(marked.schema.fields[:len(keep)] + fields.fields)
+def _cut(docs: DataFrame, row: Column, fields: StructType, describe) -> DataFrame:
+    """``row`` as the struct _row and the columns that ``describe`` makes of
+    (text, parts left, removed runs)."""
+    packed = _packed(docs, row)
+    marked = (packed.join(repeated_spans(docs, packed), KEY, "left")
+              .select("_row", "_packed", "_copies", "_spans"))
+    schema = StructType([marked.schema["_row"], *fields.fields])
 
     def run(batches: Iterator) -> Iterator:
         for batch in batches:
-            texts = map(decompress, batch.column(len(keep)).to_pylist())
-            rows = [describe(text, *_kept_parts(text, spans, copies)) for text, copies, spans in zip(
-                texts, batch.column(len(keep) + 1).to_pylist(), batch.column(len(keep) + 2).to_pylist())]
+            rows = [describe(decompress(text), copies, spans) for text, copies, spans in zip(
+                *(batch.column(name).to_pylist() for name in ("_packed", "_copies", "_spans")))]
             new = [pa.array(values) for values in zip(*rows)] if rows else [pa.array([])] * len(fields)
-            yield pa.RecordBatch.from_arrays(batch.columns[:len(keep)] + new, names=schema.fieldNames())
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), *new], names=schema.fieldNames())
 
     return marked.mapInArrow(run, schema)
 
@@ -371,27 +374,30 @@ def passage_digest(docs: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text. NULL and empty texts lose nothing, as do
     texts shorter than a passage. Repeated rows are copies of each other.
     """
-    def digest(text: bytes, parts: list[bytes], runs: int) -> tuple:
+    def digest(text: bytes, copies: int | None, spans: list[dict] | None) -> tuple:
+        parts, runs = _kept_parts(text, spans, copies)
         left = b"".join(parts)
         return len(text), len(text) - len(left), runs, hashlib.sha256(left).hexdigest()
 
     fields = StructType([StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
                         + [StructField("kept_sha256", StringType())])
-    return _cut(docs, ["doc_id"], fields, digest)
+    return _cut(docs, F.struct("doc_id"), fields, digest).select("_row.doc_id", *fields.fieldNames())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of the texts, columns unchanged.
 
     A character that a cut splits goes too. Documents stay even if nothing is
-    left of their text.
+    left of their text. Other columns may have any names.
     """
-    fields = StructType([StructField("_left", StringType())])
-    others = [c for c in docs.columns if c != "text"]
-    left = _cut(docs.withColumn("_has_text", F.col("text").isNotNull()), [*others, "_has_text"], fields,
-                lambda text, parts, runs: (b"".join(parts).decode(errors="ignore"),))
-    text = F.when(F.col("_has_text"), F.col("_left")).alias("text")
-    return left.select(*[text if c == "text" else c for c in docs.columns])
+    def left(text: bytes, copies: int | None, spans: list[dict] | None) -> tuple:
+        return (b"".join(_kept_parts(text, spans, copies)[0]).decode(errors="ignore"),)
+
+    row = F.struct(F.col("text").isNotNull().alias("has_text"),
+                   *[F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"])
+    cut = _cut(docs, row, StructType([StructField("left", StringType())]), left)
+    return cut.select(*[(F.when(F.col("_row.has_text"), F.col("left")) if c == "text" else F.col(f"_row.c{i}")).alias(c)
+                        for i, c in enumerate(docs.columns)])
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
