@@ -10,12 +10,14 @@ blocked if even the upper posterior bound of its host's good share is low.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravtab.llm.corpus import read_documents
+from gravtab.llm.corpus import read_documents, url_host, url_path
+from gravtab.llm.page_text import page_lines
 from gravtab.session import store_table
 from gravtab.sources.tables import read_table
 
@@ -23,7 +25,6 @@ from gravtab.sources.tables import read_table
 RULES = (("net/", "block"), ("example.net/en/", "allow"),
          ("example.com/de/", "block"), ("org/fr/", "allow"))
 
-URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LEAST_GOOD = 0.5
 DEVIATIONS = 1.645
 # Markup, scripts and entities are no text; a page is bad if more than so many
@@ -31,20 +32,6 @@ DEVIATIONS = 1.645
 MARKUP = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&(lt|gt|nbsp|quot|#\d+);"
 MARKS = r"[#*$%&|!]"
 MOST_MARKS = 0.03
-# A page carries the text of a document if so many letters after its heading agree.
-HEADING = r"(?is)^.*?</h1\s*>"
-COMPARED_LETTERS = 200
-
-
-def url_host(url: str | Column) -> Column:
-    """What follows the first "://" up to a slash, question mark or hash, with
-    A-Z lower-cased; empty for NULL or without "://"."""
-    host = F.coalesce(F.regexp_extract(url, URL, 1), F.lit(""))
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def url_path(url: str | Column) -> Column:
-    return F.coalesce(F.regexp_extract(url, URL, 2), F.lit(""))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column:
@@ -69,26 +56,47 @@ def readable(html: str | Column) -> Column:
     return F.when(size > 0, (marks <= MOST_MARKS * size).cast("int"))
 
 
-def text_start(text: str | Column) -> Column:
-    """A hash of the first letters of a text, NULL without letters."""
-    letters = F.substring(F.regexp_replace(text, r"\P{L}+", ""), 1, COMPARED_LETTERS)
+def letters_key(text: str | Column) -> Column:
+    """A hash of all letters of a text in order, NULL without letters."""
+    letters = F.regexp_replace(text, r"\P{L}+", "")
     return F.when(letters != "", F.xxhash64(letters))
 
 
+def _carried_texts(pages: DataFrame) -> DataFrame:
+    """host, readable, and the text of each page as ``whole`` and, without its
+    first line (the heading), as ``body``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [page_lines(html)[0] for html in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), batch.column("readable"),
+                 *[pa.array(["\n".join(part[first:]) for part in lines], pa.string()) for first in (0, 1)]],
+                names=["host", "readable", "whole", "body"])
+
+    return (pages.select(url_host("url").alias("host"), readable("html").alias("readable"), "html")
+            .mapInArrow(read, "host string, readable int, whole string, body string"))
+
+
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """host and good for every page: the quality label of the document whose
     text it carries, or else whether its own text is readable.
 
-    Texts whose labels contradict each other count as unlabelled.
+    A page carries a document if all letters of its main text, with or without
+    the heading, are those of the document. Texts whose labels contradict each
+    other count as unlabelled. NULL and empty texts match nothing; repeated
+    rows count each for itself.
     """
-    known = (docs.select("doc_id", text_start("text").alias("start")).where("start is not null")
-             .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-             .groupBy("start").agg(F.min("quality").alias("label"), F.max("quality").alias("_most"))
-             .where(F.col("label") == F.col("_most")).drop("_most"))
-    body = F.regexp_replace(F.regexp_replace("html", HEADING, ""), MARKUP + r"|&\w+;", " ")
-    return (pages.select(url_host("url").alias("host"), text_start(body).alias("start"), readable("html").alias("readable"))
-            .join(known, "start", "left")
-            .select("host", F.coalesce(F.col("label").cast("int"), "readable").alias("good")))
+    known = store_table(
+        docs.select("doc_id", letters_key("text").alias("key")).where("key is not null")
+        .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+        .groupBy("key").agg(F.min("quality").alias("label"), F.max("quality").alias("_most"))
+        .where(F.col("label") == F.col("_most")).drop("_most"), "labelled-texts")
+    found = _carried_texts(pages).select("host", "readable", letters_key("whole").alias("whole"),
+                                         letters_key("body").alias("body"))
+    for part in ("body", "whole"):
+        found = found.join(known.select(F.col("key").alias(part), F.col("label").alias(part + "_label")), part, "left")
+    return found.select("host", F.coalesce(F.col("body_label").cast("int"), F.col("whole_label").cast("int"),
+                                           "readable").alias("good"))
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:

@@ -151,6 +151,30 @@ def test_page_outcomes_follow_labels(spark):
     assert {r.host: r.good for r in got} == {"a.org": 0, "b.org": 1, "c.org": 0}
 
 
+def test_page_outcomes_compare_whole_texts(spark):
+    # Made-up texts that differ only in their last word, after 1,000 letters.
+    same = "plain words " * 100
+    docs = spark.createDataFrame([(1, same + "good"), (2, same + "bad"), (3, None), (4, "")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 0), (5, None)], "doc_id bigint, quality int")
+    pages = spark.createDataFrame(
+        [(f"http://{end}.org/", f"<article><h1>Plain</h1><p>{same}{end}</p></article>") for end in ("good", "bad", "new")]
+        + [("http://headless.org/", f"<p>{same}bad"), ("http://empty.org/", ""), ("http://null.org/", None)],
+        "url string, html string")
+    got = {r.host: r.good for r in url_reputation.page_outcomes(pages, docs, labels).collect()}
+    assert got == {"good.org": 1, "bad.org": 0, "new.org": 1, "headless.org": 0, "empty.org": None, "null.org": None}
+    assert url_reputation.host_reputation(url_reputation.page_outcomes(pages.limit(0), docs, labels)).count() == 0
+
+
+def test_cuts_keep_columns_of_any_name(spark):
+    # Made-up copies with columns named like those of the job itself.
+    text = "word after word " * 30
+    columns = "doc_id bigint, _text_hash string, text string, _copies int, _spans string, _row int, has_text int, c0 int"
+    rows = [(1, "a", text, 1, "s", 2, 3, 4), (2, "b", text, 1, "s", 2, 3, 5), (3, None, None, 1, "s", 2, 3, 6)]
+    left = repeated_passages.without_repeats(spark.createDataFrame(rows, columns))
+    assert left.columns == [c.split()[0] for c in columns.split(", ")]
+    assert sorted(map(tuple, left.collect())) == [(*r[:2], r[2] and "", *r[3:]) for r in rows]
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-50, 50, (300, 8))
