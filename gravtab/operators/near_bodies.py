@@ -94,3 +94,24 @@ def neighbour_density(bodies: DataFrame, keys: Sequence[str], k: int = 6, one_ce
                                     F.sum(F.when(F.col("_rank") < k, F.col("m")).otherwise(0.0)).alias("_m"))
     volume = F.pow("dist_k", F.lit(3.0)) * (4 / 3) * F.pi()
     return found.select(*body, "dist_k", F.when(F.col("dist_k") > 0, F.try_divide("_m", volume)).alias("density"))
+
+
+def density_centre(bodies: DataFrame, density: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys, dc_x, dc_y, dc_z, r_core and n_bodies of every group.
+
+    The centre is the mean position weighted by ``density`` (keys, id,
+    density); r_core is the mean distance from it with the same weights.
+    Bodies without a density are left out, and so are groups without any.
+    """
+    weighted = (density.where("density is not null").select(*keys, "id", "density")
+                .join(bodies.select(*keys, "id", *POSITION), [*keys, "id"]))
+    total = F.sum("density")
+    centres = (weighted.groupBy(*keys).agg(total.alias("_total"), F.count(F.lit(1)).alias("n_bodies"),
+                                           *[F.sum(F.col("density") * F.col(a)).alias("_" + a) for a in POSITION])
+               .where("_total > 0")
+               .select(*keys, "n_bodies", *[(F.col("_" + a) / F.col("_total")).alias("dc_" + a) for a in POSITION]))
+    dist = norm3(*(F.col(a) - F.col("dc_" + a) for a in POSITION))
+    centre = ["dc_" + a for a in POSITION]
+    return (weighted.join(centres, list(keys)).groupBy(*keys)
+            .agg(*[F.first(c).alias(c) for c in centre], (F.sum(F.col("density") * dist) / total).alias("r_core"),
+                 F.first("n_bodies").alias("n_bodies")))

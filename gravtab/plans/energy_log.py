@@ -12,6 +12,9 @@ from gravtab.session import output_folder
 from gravtab.sources.snapshots import latest_non_null, write_by_run
 from gravtab.sources.tables import read_table
 
+# Force calculations in one step of each method; leapfrog keeps its last one.
+FORCES_PER_STEP = {"eul1": 1.0, "vlf": 1.0, "eul2": 2.0, "rk4": 4.0}
+
 
 def diag_entries(diag_log: DataFrame) -> DataFrame:
     """One entry per (run_id, t): the non-null e of the latest line having
@@ -94,6 +97,31 @@ def step_order_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.count_distinct("dt") >= 2, F.regr_slope(y, x)).alias("slope"))
 
 
+def best_step_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and cost of every run, and whether no run of the same cluster
+    and G beats it in both.
+
+    err is the worst drift up to the time that all runs of the group reached;
+    cost counts force calculations per unit of model time. A run is best if
+    the smallest error at its cost or below is its own: one sorted pass over a
+    group instead of a comparison of all its runs.
+    """
+    drift = (drift_table(read_table(spark, base_dir, "diag_log")).where("t > 0 and de is not null")
+             .select("run_id", "t", F.abs("de").alias("abs_de")))
+    per_step = F.create_map(*[F.lit(x) for item in FORCES_PER_STEP.items() for x in item])[F.col("method")]
+    runs = (read_table(spark, base_dir, "runs").where("dt > 0").withColumn("cost", per_step / F.col("dt"))
+            .where("cost is not null").select("run_id", "cluster_id", "g", "method", "dt", "cost"))
+    reached = drift.groupBy("run_id").agg(F.max("t").alias("t_reached")).join(runs, "run_id")
+    group = Window.partitionBy("cluster_id", "g")
+    timed = reached.withColumn("t_common", F.min("t_reached").over(group))
+    errors = (drift.join(timed.select("run_id", "t_common"), "run_id").where("t <= t_common")
+              .groupBy("run_id").agg(F.max("abs_de").alias("err")))
+    own = F.when(F.col("err").isNotNull(), F.struct("err", "cost"))
+    least = F.min("_own").over(group.orderBy("cost"))
+    return (timed.join(errors, "run_id", "left").withColumn("_own", own).withColumn("best", F.col("_own") == least)
+            .select("run_id", "cluster_id", "g", "method", "dt", "t_common", "err", "cost", "best"))
+
+
 def snapshot_energy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift of the recomputed snapshot energy against the run's earliest snapshot."""
     e = total_energy(spark, base_dir)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravtab.functions.columns import all_not_null
+from gravtab.functions.columns import STATE, all_not_null
 from gravtab.operators import near_bodies
 from gravtab.operators import neighbours as nb
 from gravtab.operators import radii
 from gravtab.operators import snapshot_stats as stats
+from gravtab.operators.binaries import pair_histories
 from gravtab.operators.tree import ALLOWED_ERROR, tree_accelerations
 from gravtab.session import output_folder, store_table
 from gravtab.sources.snapshots import load_states, read_states, write_states, write_time_mismatches
@@ -78,6 +79,12 @@ def bound_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return nb.bound_pairs(_pair_states_g(spark, base_dir))
 
 
+def binary_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When every bound pair formed and parted, and whether its orbit shrank."""
+    states = _pair_states_g(spark, base_dir)
+    return pair_histories(store_table(nb.bound_pairs(states), "bound-pairs"), states.where(all_not_null(STATE)))
+
+
 def virial_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """2T/|U| of every snapshot."""
     return stats.virial_ratio(total_energy(spark, base_dir))
@@ -152,6 +159,13 @@ def neighbour_density(spark: SparkSession, base_dir: str, k: int = 6) -> DataFra
                                          ("run_id", "t"), k)
 
 
+def cluster_core(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
+    """Density centre and core radius of every snapshot; escaping bodies hardly move them."""
+    bodies = store_table(_states(spark, base_dir).where(all_not_null(("x", "y", "z", "m"))), "bodies")
+    density = store_table(near_bodies.neighbour_density(bodies, ("run_id", "t"), k), "densities")
+    return near_bodies.density_centre(bodies, density, ("run_id", "t"))
+
+
 def force_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net against total pairwise force per snapshot (Newton's third law)."""
     return nb.force_balance(_pair_states_g(spark, base_dir))

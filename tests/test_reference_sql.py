@@ -30,6 +30,8 @@ KEYS = {
     "nearest_neighbour": ("run_id", "t", "id"),
     "min_pair_distance": ("run_id", "t"),
     "bound_pairs": ("run_id", "t", "id"),
+    "cluster_core": ("run_id", "t"),
+    "best_step_settings": ("run_id",),
     "run_output_coverage": ("run_id",),
     "restart_input_files": ("run_id", "id"),
     "force_balance_check": ("run_id", "t"),
