@@ -50,10 +50,14 @@ def convert_plummer_text(spark: SparkSession, base_dir: str, target: str | None
     return landed.read_cluster_csv(spark, f"{folder}/clusters")
 
 
-def load_check_results(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_check_results(spark: SparkSession, base_dir: str, target: str | None = None,
+                       replace: bool = False) -> DataFrame:
     """Typed rows of the headerless energy-check result files."""
-    rows, _ = landed.parse_check_results(_lines(spark, base_dir))
-    return rows
+    folder, mode = output_folder(spark, target, "check-results"), write_mode(replace)
+    rows, rejected = landed.parse_check_results(_lines(spark, base_dir))
+    rejected.write.mode(mode).parquet(f"{folder}/quarantine")
+    rows.write.mode(mode).parquet(f"{folder}/results")
+    return spark.read.parquet(f"{folder}/results")
 
 
 def landed_file_energy_check(spark: SparkSession, base_dir: str, target: str | None = None,

@@ -52,6 +52,16 @@ def test_cluster_files_and_quarantine(spark, small, scratch):
     assert rejected.columns == ["file_path", "line_no", "line", "reason"] and rejected.count()
 
 
+def test_check_results_and_quarantine(spark, scratch):
+    # Made-up result lines: a good one, one with a fifth field, a bad number and a blank one.
+    lines = ["a.csv,-0.25,-0.25,0.0", "a.csv,-0.25,-0.25,0.0,1", "a.csv,x,-0.25,0.0", " "]
+    spark.createDataFrame([("results/E_TEST1.csv", i, line) for i, line in enumerate(lines)],
+                          "file_path string, line_no int, line string").write.parquet(scratch + "/landed_lines.parquet")
+    loaded = landed.load_check_results(spark, scratch, target=scratch + "/t")
+    assert [r.line_no for r in loaded.collect()] == [0]
+    assert sorted(r.line_no for r in spark.read.parquet(scratch + "/t/quarantine").collect()) == [1, 2]
+
+
 def test_one_csv_per_generator_file(spark, small, scratch):
     rows_ = landed.convert_plummer_text(spark, small, target=scratch + "/t")
     files = [f for _, _, names in os.walk(scratch + "/t/clusters") for f in names if f.endswith(".csv")]
