@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from gravtab.operators.integrate import step_by_method
+from gravtab.operators.integrate import replay, step_by_method
 from gravtab.plans import stepping
 
 STATE = ("x", "y", "z", "vx", "vy", "vz", "m")
@@ -124,3 +124,28 @@ def test_replay_and_audit_against_numpy(spark, scratch):
     (one,) = stepping.one_step_residual_audit(spark, base).collect()
     assert one.run_id == 1 and one.n_pairs == 1 and one.n_matched == n and one.n_unmatched == 0
     assert one.rmse_pos < 1e-12 and one.rmse_vel < 1e-12
+
+
+@pytest.mark.parametrize("tile_rows", [4096, 4])
+def test_replays_of_many_steps_whatever_the_size(spark, tile_rows):
+    """Systems that fit a tile and larger ones, of all methods and step counts."""
+    rows, want = [], {}
+    for run, (n, method, k) in enumerate([(3, "rk4", 3), (3, "rk4", 3), (6, "vlf", 2), (6, "eul2", 4), (4, "eul1", 1),
+                                          (7, "rk4", 1), (1, "rk4", 2)]):
+        r, v, m = system(run, n)
+        rows += [(run, 0.5, i, *map(float, [*r[i], *v[i], m[i]]), 1.0, 0.02, method, k) for i in range(n)]
+        for _ in range(k if n > 1 else 0):
+            r, v = numpy_step(r, v, m, 1.0, 0.02, method)
+        want |= {(run, i): [*r[i], *v[i]] for i in range(n) if n > 1}
+    systems = spark.createDataFrame(rows, StructType([*SYSTEM_SCHEMA.fields, StructField("k", IntegerType())]))
+    got = {(row.run_id, row.id): row[3:9] for row in replay(systems, tile_rows=tile_rows).collect()}
+    assert got.keys() == want.keys()
+    for body in want:
+        np.testing.assert_allclose(got[body], want[body], rtol=1e-11, atol=1e-11)
+
+
+def test_small_systems_are_shuffled_once_for_all_their_steps(spark):
+    rows = [(1, 0.0, i, float(i), 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 0.01, "rk4", 10) for i in range(5)]
+    systems = spark.createDataFrame(rows, StructType([*SYSTEM_SCHEMA.fields, StructField("k", IntegerType())]))
+    plan = replay(systems)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
