@@ -56,3 +56,9 @@ def test_nearest_and_closest(spark, rows):
         pairs = [(others(rows, r.run_id, i)[0][0], *sorted((i, others(rows, r.run_id, i)[0][1])))
                  for run, i in found if run == r.run_id]
         assert (r.dist, r.id, r.id_other) == pytest.approx(min(pairs), rel=1e-12)
+
+
+@pytest.mark.parametrize("job", [nearest_neighbour])
+def test_common_snapshots_are_compared_without_pairs_as_rows(spark, rows, job):
+    plan = job(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "SortMergeJoin" not in plan and "Window" not in plan
