@@ -58,7 +58,8 @@ def test_nearest_and_closest(spark, rows):
         assert (r.dist, r.id, r.id_other) == pytest.approx(min(pairs), rel=1e-12)
 
 
-@pytest.mark.parametrize("job", [nearest_neighbour, min_pair_distance])
+@pytest.mark.parametrize("job", [nearest_neighbour, min_pair_distance,
+                                 lambda states: neighbour_density(states, ("run_id", "t"))])
 def test_common_snapshots_are_compared_without_pairs_as_rows(spark, rows, job):
     plan = job(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "SortMergeJoin" not in plan and "Window" not in plan
