@@ -8,7 +8,7 @@ import random
 import pytest
 
 from gravtab.operators.near_bodies import neighbour_density
-from gravtab.operators.neighbours import min_pair_distance, nearest_neighbour
+from gravtab.operators.neighbours import close_encounters, min_pair_distance, nearest_neighbour
 
 COLUMNS = "run_id bigint, t double, id int, x double, y double, z double, m double"
 
@@ -58,7 +58,16 @@ def test_nearest_and_closest(spark, rows):
         assert (r.dist, r.id, r.id_other) == pytest.approx(min(pairs), rel=1e-12)
 
 
-@pytest.mark.parametrize("job", [nearest_neighbour, min_pair_distance,
+@pytest.mark.parametrize("tile_rows", [50, 4096])
+def test_close_pairs_equal_brute_force(spark, rows, tile_rows):
+    states = spark.createDataFrame(rows, COLUMNS).repartition(3)
+    found = {(r.run_id, r.id, r.id_other): r.dist for r in close_encounters(states, 0.01, tile_rows=tile_rows).collect()}
+    wanted = {(a[0], a[2], other): dist for a in rows for dist, other, _ in others(rows, a[0], a[2])
+              if a[2] < other and dist <= 0.01}
+    assert found == pytest.approx(wanted, rel=1e-12)
+
+
+@pytest.mark.parametrize("job", [nearest_neighbour, min_pair_distance, close_encounters,
                                  lambda states: neighbour_density(states, ("run_id", "t"))])
 def test_common_snapshots_are_compared_without_pairs_as_rows(spark, rows, job):
     plan = job(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
