@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gravtab.plans import clusters, energy_log, exports, landed, physics, snapshot_reports, stepping
 from gravtab.sources.export import RunOutputs, read_states_csv, write_states_csv
-from gravtab.sources.snapshots import read_time_mismatches, write_time_mismatches
+from gravtab.sources.snapshots import read_time_mismatches, spread_by_run, write_time_mismatches
 from gravtab.sources.typed_files import load_table, save_table
 
 BODY = "x double, y double, z double, vx double, vy double, vz double, m double"
@@ -29,6 +29,17 @@ def test_snapshot_table(spark, small, scratch):
     assert "time_mismatches" in os.listdir(scratch + "/t")
 
 
+@pytest.mark.parametrize("rows_per_file, files", [(100, [1, 1, 1]), (10, [1, 1, 4])])
+def test_small_runs_fill_one_file_each(spark, rows_per_file, files):
+    states = spark.createDataFrame([(run, float(t)) for run, n in enumerate((3, 9, 40)) for t in range(n)],
+                                   "run_id bigint, t double").repartition(5)
+    spread = spread_by_run(states, rows_per_file=rows_per_file)
+    assert rows(spread) == rows(states)
+    tasks = spread.select("run_id", F.spark_partition_id().alias("task")).distinct().groupBy("run_id").count()
+    found = [r["count"] for r in tasks.orderBy("run_id").collect()]
+    assert found[:2] == files[:2] and (found[2] == 1 if files[2] == 1 else 1 < found[2] <= files[2])
+
+
 def test_drift_table(spark, small, scratch):
     first = rows(energy_log.diag_energy_drift(spark, small, target=scratch + "/t"))
     assert first and rows(energy_log.diag_energy_drift(spark, small, target=scratch + "/t")) == first
