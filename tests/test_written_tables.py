@@ -40,6 +40,18 @@ def test_small_runs_fill_one_file_each(spark, rows_per_file, files):
     assert found[:2] == files[:2] and (found[2] == 1 if files[2] == 1 else 1 < found[2] <= files[2])
 
 
+def test_archive_has_one_file_for_a_small_run(spark, small, scratch):
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # as with tables that fill all tasks
+    try:
+        exports.archive_run_outputs(spark, small, RunOutputs(scratch + "/saved"))
+    finally:
+        spark.conf.unset(merge)
+    for name in ("snapshot", "diag"):
+        runs = [names for at, _, names in os.walk(f"{scratch}/saved/{name}") if "run_id=" in at]
+        assert runs and {sum(n.endswith(".parquet") for n in names) for names in runs} == {1}
+
+
 def test_drift_table(spark, small, scratch):
     first = rows(energy_log.diag_energy_drift(spark, small, target=scratch + "/t"))
     assert first and rows(energy_log.diag_energy_drift(spark, small, target=scratch + "/t")) == first
