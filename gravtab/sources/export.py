@@ -12,12 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from gravtab.functions.columns import STATE
 from gravtab.sources.snapshots import spread_by_run
 from gravtab.sources.typed_files import CSV_OPTIONS
 
+# A run's CSV files are written by up to so many tasks.
+TASKS_PER_RUN = 8
 CSV_COLUMNS = ("id", *STATE, "t")
 CSV_SCHEMA = StructType(
     [StructField("id", IntegerType())]
@@ -31,7 +34,8 @@ def write_states_csv(states: DataFrame, target: str, replace: bool = False) -> N
     Fails if ``target`` exists unless ``replace`` is set. Rows are clustered
     by run so each run folder gets files from a few tasks, not from all.
     """
-    (spread_by_run(states.select("run_id", *CSV_COLUMNS))
+    (states.select("run_id", *CSV_COLUMNS)
+     .repartition("run_id", F.pmod(F.xxhash64("t"), F.lit(TASKS_PER_RUN)))
      .sortWithinPartitions("run_id", "t", "id")
      .write.mode("overwrite" if replace else "errorifexists")
      .partitionBy("run_id")
