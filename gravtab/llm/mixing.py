@@ -9,14 +9,10 @@ used up, so nearly all documents are taken whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from gravtab.llm.corpus import count_words, read_documents, running_start
+from gravtab.llm.corpus import WORD, count_words, read_documents, running_start
 from gravtab.session import store_table
 
 BLOCK_WORDS = 32
@@ -88,17 +84,10 @@ def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.coalesce("text", F.lit(""))))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-                block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """How many words of each document the mix takes.
-
-    ``docs`` needs doc_id, text and source. Returns doc_id, source, size
-    (words; NULL text: 0), source_size, target, taken (words, repeats counted),
-    shard (of the first word taken; NULL if none is) and order_hash. A source's taken
-    words differ from its target by a block or two, and no document is taken
-    more than twice. Equal seeds give equal results; fully equal rows may
-    swap their taken words. Documents without words take none.
-    """
+def _taken_words(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+                 block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """The columns of ``mix_sources``, and how the taken words come about: each document is
+    taken whole ``_rounds`` times, and ``_part`` of its words once more."""
     rows = store_table(docs.select(
         "doc_id", "source", count_words("text").alias("size"),
         _order(seed).alias("order_hash")), "mix")
@@ -111,18 +100,30 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     part = F.greatest(F.lit(0), F.least(F.col("size"), quota - rounds * F.col("source_size") - F.col("_start")))
     shard = F.size(F.filter("quotas", lambda q: q * block_words <= F.col("_start")))
     return (streamed.join(quotas, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("taken", (rounds * F.col("size") + part).cast("bigint"))
+            .withColumn("_rounds", rounds).withColumn("_part", part)
+            .withColumn("taken", (F.col("_rounds") * F.col("size") + F.col("_part")).cast("bigint"))
             .withColumn("shard", F.when(F.col("taken") > 0, F.least(shard, F.lit(shards - 1))))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "shard",
-                    "order_hash"))
+                    "order_hash", "_rounds", "_part"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+                block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """How many words of each document the mix takes.
+
+    ``docs`` needs doc_id, text and source. Returns doc_id, source, size
+    (words; NULL text: 0), source_size, target, taken (words, repeats counted),
+    shard (of the first word taken; NULL if none is) and order_hash. A source's taken
+    words differ from its target by a block or two, and no document is taken
+    more than twice. Equal seeds give equal results; fully equal rows may
+    swap their taken words. Documents without words take none.
+    """
+    return _taken_words(docs, weights, share, block_words, shards, seed).drop("_rounds", "_part")
 
 
-@F.pandas_udf(StringType())
-def _first_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """The first n words of each text, joined by spaces."""
-    for texts, counts in batches:
-        yield pd.Series([b" ".join(text.encode().split(None, n)[:n]).decode()
-                         for text, n in zip(texts, counts)], dtype=object)
+def _first_words(text: str, n: Column) -> Column:
+    """The first n words of a text, joined by spaces."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), n), " ")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
@@ -131,16 +132,29 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
     is. Documents without words, which weigh nothing, stay as they are.
 
     ``docs`` needs doc_id, text and source; settings as in ``mix_sources``.
-    Fully equal rows are all taken alike.
+    Fully equal rows are all taken alike. A source is taken whole ``_rounds``
+    times and then once more up to its last document in the seeded order, so
+    one row per source tells what becomes of every text, and no text is moved.
     """
-    taken = (mix_sources(docs, seed=seed, **settings).groupBy(F.col("order_hash").alias("_hash"))
-             .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")))
-    times = F.when(F.col("_size") == 0, F.lit(1)).otherwise(F.ceil(F.col("_taken") / F.col("_size")))
-    copies = (docs.join(taken, _order(seed) == F.col("_hash")).where(times > 0)
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), times.cast("int")))))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
-    text = (F.when((F.col("_size") == 0) | (words == F.col("_size")), F.col("text"))
-            .otherwise(_first_words(F.coalesce("text", F.lit("")), words.cast("int"))))
+    def place(order_hash: Column) -> Column:
+        # Hashes are ordered as unsigned numbers.
+        return order_hash.bitwiseXOR(F.lit(-2 ** 63))
+
+    last = F.struct(place(F.col("order_hash")).alias("place"), F.col("_part").alias("words"), "size")
+    ends = store_table(_taken_words(docs, seed=seed, **settings).where("size > 0")
+                       .groupBy(F.col("source").alias("_source"))
+                       .agg(F.max("_rounds").cast("int").alias("_rounds"),
+                            F.max(F.when(F.col("_part") > 0, last)).alias("_last")), "mix-ends")
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    once_more = F.coalesce(F.col("_place") <= F.col("_last.place"), F.lit(False))
+    times = F.when(has_words, F.col("_rounds") + once_more.cast("int")).otherwise(1)
+    copies = (docs.withColumn("_place", place(_order(seed)))
+              .join(ends, F.col("source").eqNullSafe(F.col("_source")), "left")
+              .withColumn("_times", times).where("_times > 0")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))))
+    is_cut = (has_words & (F.col("_copy") > F.col("_rounds")) & (F.col("_place") == F.col("_last.place"))
+              & (F.col("_last.words") < F.col("_last.size")))
+    text = F.when(is_cut, _first_words("text", F.col("_last.words").cast("int"))).otherwise(F.col("text"))
     return copies.withColumn("text", text).select(*docs.columns)
 
 

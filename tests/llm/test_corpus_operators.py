@@ -199,6 +199,24 @@ def test_mix_reaches_targets(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs).collect()))
 
 
+def test_mixed_texts_hold_the_taken_words_and_stay_in_place(spark):
+    """Made-up texts; some sources are taken more than once, some in part."""
+    rng = random.Random(3)
+    rows = [(i, made_up_text(rng, rng.randrange(0, 90)) if i % 9 else None, ("a", "b", None, "c")[i * i % 7 % 4])
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mixed_documents(docs)
+    # Texts are neither shuffled nor sent to Python.
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "EvalPython" not in plan
+    texts = {row[0]: row[1] for row in rows}
+    words = dict.fromkeys(texts, 0)
+    for r in mixed.collect():
+        words[r.doc_id] += len((r.text or "").split())
+        assert r.text == texts[r.doc_id] or texts[r.doc_id].startswith(r.text + " ")
+    assert words == {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect()}
+
+
 def test_shards_are_even_and_stable(spark):
     keys = spark.range(2000).select(F.col("id").alias("key"))
     now = {r.key: r.shard for r in sharding.assign_shards(keys, ["key"], 8).collect()}
