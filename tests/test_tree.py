@@ -50,6 +50,20 @@ def test_error_is_bounded_for_every_body(spark, error):
         assert max(off) > 1e-9  # cells were used
 
 
+@pytest.mark.parametrize("error", [0.01, 0.0])
+def test_groups_are_spread_over_tasks_only_if_large(spark, error):
+    """Group 1 is too large for a task here, group 2 fits one and is never made into rows of pairs."""
+    rows = clustered(1, 300) + clustered(2, 90)
+    bodies = spark.createDataFrame(rows, COLUMNS)
+    wanted = direct(rows)
+    found = tree_accelerations(bodies, ["run"], error, direct_pairs=64, task_bodies=100).collect()
+    assert len(found) == len(rows)
+    assert max(np.linalg.norm(np.array([r.ax, r.ay, r.az]) - wanted[r.run, r.id][0]) / wanted[r.run, r.id][1]
+               for r in found) <= error + 1e-12
+    plan = tree_accelerations(bodies, ["run"], error, direct_pairs=64)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan and "Aggregate" not in plan
+
+
 def test_odd_bodies(spark):
     """A pair, a lone body, bodies at one place, NULLs."""
     rows = [(1, 1, 0.0, 0.0, 0.0, 3.0, 1.0), (1, 2, 2.0, 0.0, 0.0, 5.0, 1.0), (2, 1, 1.0, 1.0, 1.0, 1.0, 1.0),
