@@ -3,12 +3,14 @@
 import hashlib
 import random
 import struct
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gravtab.llm import (inner_product_search, mixing, near_duplicates, packing, repeated_passages,
+from gravtab.llm import (corpus, inner_product_search, mixing, near_duplicates, packing, repeated_passages,
                          repetition, sharding, text_quality, token_counts, url_reputation)
 from gravtab.llm.front_coding import decode_run, encode_run, merge_runs
 
@@ -113,6 +115,17 @@ def test_packing_round_trip(docs, rows):
     assert sum(lengths) == sum(len(ids) // 4 for ids in want)
 
 
+def test_packed_pieces_leave_before_all_texts_are_read(spark, monkeypatch):
+    """A task holds the ids of a slice of its texts, not of a whole batch."""
+    monkeypatch.setattr(corpus, "SLICE_BYTES", 10_000)
+    monkeypatch.setattr(packing, "TaskContext", Mock(**{"get.return_value.partitionId.return_value": 0}))
+    docs = Mock()
+    docs.select.return_value.mapInArrow = lambda pack, schema: pack
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(200), "text": ["some words to pack " * 50] * 200})
+    sizes = [out.num_rows for out in packing.pack_documents(docs, packing.vocabulary_file())(iter([texts]))]
+    assert sizes[0] < sum(sizes) / 4
+
+
 def test_repetition_matches_brute_force():
     rng = random.Random(2)
     for _ in range(30):
