@@ -46,8 +46,8 @@ CROWDED = 20_000
 # Passages around crowded anchors are first looked up so many at a time, by the
 # bytes they share; this divides the BEFORE + 1 passages of an anchor.
 ABREAST = 13
-# Surroundings whose passages are hashed at a time.
-HASHED = 1000
+# Surroundings whose passages are hashed and compared at a time.
+HASHED = 3000
 
 _FACTORS = np.random.default_rng(1).integers(0, 2 ** 63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS = np.cumprod(np.full(BEFORE + PASSAGE, _FACTORS[4]), dtype=np.uint64)
@@ -236,7 +236,13 @@ def _surroundings(batches: Iterator, crowded: frozenset[int]) -> Iterator[pa.Rec
 
 def _passage_hashes(batches: Iterator, width: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the bytes shared by each ``width`` neighbouring passages from
-    passage ``first`` up to ``last`` of the given surroundings."""
+    passage ``first`` up to ``last`` of the given surroundings, each with the
+    times it was met.
+
+    Surroundings are compared right here first. The first and the last passage
+    that this finds again come without a hash. Only passages outside of them
+    can still matter, so only those name the surroundings they are looked up for.
+    """
     at = np.arange(0, BEFORE + 1, width)
     for batch in (whole.slice(i, HASHED) for whole in batches for i in range(0, whole.num_rows, HASHED)):
         number, times, before, after, first, last = (
@@ -245,8 +251,25 @@ def _passage_hashes(batches: Iterator, width: int) -> Iterator[pa.RecordBatch]:
         hashes = (sums[:, at + PASSAGE] - sums[:, at + width - 1]).view(np.int64)
         first, last = np.maximum(first, BEFORE - before), np.minimum(last, after - GRAM)
         rows, columns = np.nonzero((at + width > first[:, None]) & (at <= last[:, None]))
+        if not len(rows):
+            continue
+        passages = hashes[rows, columns]
+        order = np.lexsort((passages, columns))
+        rows, columns, passages = rows[order], columns[order], passages[order]
+        starts = np.flatnonzero(np.r_[True, (columns[1:] != columns[:-1]) | (passages[1:] != passages[:-1])])
+        met = np.add.reduceat(times[rows], starts)
+        again = np.repeat(met > 1, np.diff(np.r_[starts, len(rows)]))
+        low, high = np.full(len(number), len(at)), np.full(len(number), -1)
+        np.minimum.at(low, rows[again], columns[again])
+        np.maximum.at(high, rows[again], columns[again])
+        rows, columns, passages = rows[starts], columns[starts], passages[starts]
+        settled = (met > 1) | ((columns > low[rows]) & (columns < high[rows]))
+        found = np.flatnonzero(high >= 0)
+        none = np.zeros(2 * len(found), np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values) for values in (number[rows], times[rows], at[columns], hashes[rows, columns])],
+            [pa.array(np.r_[number[rows], number[found], number[found]], mask=np.r_[settled, none > 0]),
+             pa.array(np.r_[met, none]), pa.array(np.r_[at[columns], at[low[found]], at[high[found]]]),
+             pa.array(np.r_[passages, none], mask=np.r_[np.zeros(len(rows), bool), none == 0])],
             names=["number", "times", "at", "passage"])
 
 
@@ -271,8 +294,10 @@ def _crowded_spans(docs: DataFrame, crowded: frozenset[int]) -> DataFrame:
         passages = store_table(asked.mapInArrow(
             lambda batches, width=width: _passage_hashes(batches, width),
             "number bigint, times bigint, at bigint, passage bigint"), "passages")
-        again = passages.groupBy("at", "passage").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
-        found = (passages.join(again, ["at", "passage"]).groupBy("number")
+        hashed = passages.where("passage is not null")
+        again = hashed.groupBy("at", "passage").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+        found = (hashed.where("number is not null").join(again, ["at", "passage"]).select("number", "at")
+                 .unionAll(passages.where("passage is null").select("number", "at")).groupBy("number")
                  .agg(F.min("at").alias("first"), (F.max("at") + width - 1).alias("last")))
         asked = strings.join(found, "number")
     looked_up = open_places.join(asked.select("around", "first", "last"), "around").select(

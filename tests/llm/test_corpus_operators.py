@@ -65,6 +65,20 @@ def test_passages_match_brute_force(docs, rows, crowded, monkeypatch):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_surroundings_seen_together_are_looked_up_at_their_ends_only():
+    """All share what follows their anchor; what stands before it is equal or differs from its last byte on."""
+    size, before = repeated_passages.PASSAGE, repeated_passages.BEFORE
+    common = bytes(range(size))
+    rows = [{"number": n, "times": 1, "before": before, "after": size, "first": 0, "last": before,
+             "string": common + bytes([n % 2 * n]) + bytes(before - 1)} for n in range(50)]
+    found = pa.Table.from_batches(repeated_passages._passage_hashes(iter([pa.RecordBatch.from_pylist(rows)]), 1)).to_pylist()
+    alone = [r for r in found if r["number"] is not None and r["passage"] is not None]
+    ends = {n: sorted(r["at"] for r in found if r["passage"] is None and r["number"] == n) for n in (0, 1)}
+    assert ends == {0: [0, before], 1: [before, before]}
+    assert {r["number"] % 2 for r in alone} == {1} and len(alone) == 25 * before
+    assert sum(r["times"] for r in found) == 50 * (before + 1)
+
+
 def test_runs_merge_in_order():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(12))) for _ in range(n)) for n in (0, 5, 40, 1, 17)]
